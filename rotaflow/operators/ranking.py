@@ -20,12 +20,11 @@ def global_position(df: DataFrame, value: str, tie_cols: list[str], *, descendin
     """
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = df.select(F.percentile_approx(value, fractions, 10000)).scalar()
-    if descending:
-        bucket = F.size(F.filter(bounds, lambda v: v > F.col(value)))
-        inner = [F.col(value).desc()]
-    else:
-        bucket = F.size(F.filter(bounds, lambda v: v < F.col(value)))
-        inner = [F.col(value).asc()]
+    # Bucket = number of bounds strictly ahead of the value in the sort order:
+    # the first position of the value in the sorted bounds-plus-value array.
+    with_value = F.sort_array(F.concat(bounds, F.array(F.col(value))), asc=not descending)
+    bucket = F.array_position(with_value, F.col(value)) - 1
+    inner = [F.col(value).desc() if descending else F.col(value).asc()]
     data = df.withColumn("_bucket", bucket)
     counts = data.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(
