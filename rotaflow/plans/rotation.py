@@ -131,7 +131,7 @@ FROM q
 """
 
 
-def _daily_closes_sql(days: int) -> str:
+def _daily_closes_sql(days: int, as_of: str = '2026-11-14') -> str:
     return f"""
 sc AS (SELECT security_code, CAST(date_time + INTERVAL 330 MINUTE AS DATE) AS day,
          first(close ORDER BY date_time DESC, close DESC) AS close
@@ -140,16 +140,21 @@ bc AS (SELECT CAST(date_time + INTERVAL 330 MINUTE AS DATE) AS day,
          first(close ORDER BY date_time DESC, close DESC) AS close
        FROM index_bars_1d WHERE security_code = '999901' AND close IS NOT NULL AND close <> 0
        GROUP BY 1),
-sd AS (SELECT * FROM sc WHERE CAST(day AS TIMESTAMP) > TIMESTAMP '2026-11-14' - INTERVAL {days} DAY
-         AND CAST(day AS TIMESTAMP) <= TIMESTAMP '2026-11-14'),
-bd AS (SELECT * FROM bc WHERE CAST(day AS TIMESTAMP) > TIMESTAMP '2026-11-14' - INTERVAL {days} DAY
-         AND CAST(day AS TIMESTAMP) <= TIMESTAMP '2026-11-14'),
+sd AS (SELECT * FROM sc WHERE CAST(day AS TIMESTAMP) > TIMESTAMP '{as_of}' - INTERVAL {days} DAY
+         AND CAST(day AS TIMESTAMP) <= TIMESTAMP '{as_of}'),
+bd AS (SELECT * FROM bc WHERE CAST(day AS TIMESTAMP) > TIMESTAMP '{as_of}' - INTERVAL {days} DAY
+         AND CAST(day AS TIMESTAMP) <= TIMESTAMP '{as_of}'),
 """
 
 
-ROTATION_DAILY_SQL = ("WITH " + _daily_closes_sql(365)
-                      + "sw AS (SELECT * FROM sd), bw AS (SELECT * FROM bd),"
-                      + _rotation_tail_sql("security_code", "day"))
+def daily_rotation_sql(as_of: str = "2026-11-14", days: int = 365) -> str:
+    """SQL of the daily rotation against benchmark '999901' for a window."""
+    return ("WITH " + _daily_closes_sql(days, as_of)
+            + "sw AS (SELECT * FROM sd), bw AS (SELECT * FROM bd),"
+            + _rotation_tail_sql("security_code", "day"))
+
+
+ROTATION_DAILY_SQL = daily_rotation_sql()
 
 ROTATION_INTRADAY_SQL = """
 WITH s AS (
@@ -190,3 +195,5 @@ bw AS (SELECT {start}, close FROM bars WHERE is_b),
 
 ROTATION_WEEKLY_SQL = _resampled_sql("strftime(day, '%Y-%W')", "week_start", 141)
 ROTATION_MONTHLY_SQL = _resampled_sql("strftime(day, '%Y-%m')", "month_start", 1)
+
+
