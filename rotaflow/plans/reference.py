@@ -185,3 +185,21 @@ SELECT security_token, symbol,
        company_name AS display_name
 FROM stock_listing
 """
+
+MARKET_METADATA_SQL = ("WITH " + _VERSIONS_SQL + "," + _CONSTITUENT_SQL + "," + _INDEX_META_SQL
+                       + """,
+st AS (SELECT *, regexp_replace(lower(name), ' ', '-') AS slug FROM cm
+       UNION ALL SELECT *, regexp_replace(lower(name), ' ', '-') FROM im),
+sc AS (SELECT *, (CASE WHEN coalesce(name, '') <> '' THEN 1 ELSE 0 END
+   + CASE WHEN coalesce(security_code, '') <> '' THEN 1 ELSE 0 END
+   + CASE WHEN coalesce(ticker, '') <> '' THEN 1 ELSE 0 END
+   + CASE WHEN coalesce(symbol, '') <> '' THEN 1 ELSE 0 END
+   + CASE WHEN coalesce(security_type_code, '') <> '' THEN 1 ELSE 0 END
+   + CASE WHEN coalesce(company_code, '') <> '' THEN 1 ELSE 0 END
+   + CASE WHEN coalesce(meaningful_name, '') <> '' THEN 1 ELSE 0 END) AS filled FROM st)
+SELECT name, security_code, ticker, symbol, security_type_code, company_code, meaningful_name, slug
+FROM sc QUALIFY row_number() OVER (PARTITION BY security_code ORDER BY filled DESC,
+  name DESC NULLS LAST, ticker DESC NULLS LAST, symbol DESC NULLS LAST,
+  security_type_code DESC NULLS LAST, company_code DESC NULLS LAST,
+  meaningful_name DESC NULLS LAST, slug DESC NULLS LAST) = 1
+""")
