@@ -78,3 +78,38 @@ def rotation_on_grid(closes: DataFrame, bench: DataFrame, key: str, time_col: st
     joined = stocks.join(F.broadcast(bgrid.select(time_col, "benchmark_close")), [time_col], "left")
     return rotation_metrics(joined, key, time_col, n=n).select(
         key, time_col, "close", "benchmark_close", "ratio", "momentum", "quadrant")
+
+
+def rotation_by_group(closes: DataFrame, bench: DataFrame, group: list[str], key: str,
+                      time_col: str, n: int = 10) -> DataFrame:
+    """Rotation computed separately inside each ``group`` (for example one request set-up).
+
+    ``closes``: group, key, time, close. ``bench``: group, time, close. Each
+    group gets its own time grid (times where any of its securities or its
+    benchmark has a close); the grid is built by an equi-join of the
+    group's securities with the group's times, never across groups.
+    """
+    times = (closes.select(*group, time_col).unionByName(bench.select(*group, time_col))
+             .distinct())
+    members = closes.select(*group, key).distinct()
+    stocks = (members.join(times, group)
+              .join(closes.select(*group, key, time_col, "close"), [*group, key, time_col], "left"))
+    w_key = Window.partitionBy(*group, key).orderBy(time_col)
+    stocks = stocks.withColumn("close", F.last("close", ignorenulls=True).over(
+        w_key.rowsBetween(Window.unboundedPreceding, 0)))
+    bgrid = times.join(bench.select(*group, time_col, F.col("close").alias("_b")),
+                       [*group, time_col], "left")
+    w_group = Window.partitionBy(*group).orderBy(time_col)
+    bgrid = bgrid.select(*group, time_col, F.last("_b", ignorenulls=True).over(
+        w_group.rowsBetween(Window.unboundedPreceding, 0)).alias("benchmark_close"))
+    joined = stocks.join(bgrid, [*group, time_col], "left")
+    w = Window.partitionBy(*group, key).orderBy(time_col)
+    roll = w.rowsBetween(-(n - 1), 0)
+    step = joined.withColumn("_rs", F.lit(100.0) * F.try_divide(F.col("close"),
+                                                                F.col("benchmark_close")))
+    step = step.withColumn("ratio", _normalised("_rs", roll, n))
+    step = step.withColumn("_roc", F.lit(100.0) * (
+        F.try_divide(F.col("ratio"), F.lag("ratio").over(w)) - 1))
+    step = step.withColumn("momentum", _normalised("_roc", roll, n))
+    return (step.withColumn("quadrant", quadrant(F.col("ratio"), F.col("momentum")))
+            .drop("_rs", "_roc"))
