@@ -113,3 +113,17 @@ def whole_seconds_between(later: Column, earlier: Column) -> Column:
     micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
     return (F.when(micros >= 0, F.floor(micros / 1_000_000))
             .otherwise(F.ceil(micros / 1_000_000))).cast("long")
+
+
+def raw_window_superset(c, as_of, days: int, slack_days: int = 1) -> Column:
+    """A plain range on the stored time column that contains a derived-time window.
+
+    Windows are often stated on a derived time (the local date, a minute
+    bucket), which a Parquet scan cannot prune by. This superset range on
+    the stored column itself is pushed into the scan; the exact window
+    filter is applied as well.
+    """
+    r = ts_lit(as_of) if isinstance(as_of, str) else as_of
+    col = _col(c)
+    return ((col > days_before(r, int(days) + slack_days))
+            & (col < F.timestamp_add("DAY", F.lit(slack_days), r)))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from rotaflow.functions.requests import horizon_rows
 from rotaflow.functions.text import fixed_decimals
 from rotaflow.functions.times import (days_before, eod_label as eod_label_col, local_date,
-                                      to_local_time as local_time_col, ts_lit,
-                                      week_of_year_monday)
+                                      raw_window_superset, to_local_time as local_time_col,
+                                      ts_lit, week_of_year_monday)
 from rotaflow.operators.bars import daily_closes, latest_row, period_first_seen
 from rotaflow.operators.grid import filled_grid
 from rotaflow.operators.ranking import global_position
@@ -571,7 +571,8 @@ def forward_fill_grid(spark: SparkSession, root: str, as_of: str = "2026-11-14 0
                       days: int = 90, leading: bool = False) -> DataFrame:
     """Daily close grid over all dates and stocks of a window, gaps filled forward."""
     r = ts_lit(as_of)
-    bars = Tables(spark, root)("equity_bars_1d", "security_code", "date_time", "close")
+    bars = (Tables(spark, root)("equity_bars_1d", "security_code", "date_time", "close")
+            .filter(raw_window_superset("date_time", as_of, days)))
     closes = daily_closes(bars, skip_zero=False)
     day_ts = F.col("day").cast("timestamp_ntz")
     closes = closes.filter((day_ts > days_before(r, days)) & (day_ts <= r))
@@ -640,7 +641,8 @@ def index_series(spark: SparkSession, root: str, benchmark: str = "999901",
     """The benchmark's daily closes in the window as two-decimal text, in date order."""
     r = ts_lit(as_of)
     bars = (Tables(spark, root)("index_bars_1d", "security_code", "date_time", "close")
-            .filter(F.col("security_code") == benchmark))
+            .filter((F.col("security_code") == benchmark)
+                    & raw_window_superset("date_time", as_of, days)))
     closes = daily_closes(bars)
     day_ts = F.col("day").cast("timestamp_ntz")
     closes = closes.filter((day_ts > days_before(r, days)) & (day_ts <= r))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rotaflow.functions.text import quick_slug
-from rotaflow.functions.times import days_before, to_local_time, ts_lit
+from rotaflow.functions.times import days_before, raw_window_superset, to_local_time, ts_lit
 from rotaflow.operators.bars import daily_closes
 from rotaflow.operators.grid import forward_fill
 from rotaflow.operators.ranking import global_position
@@ -75,11 +75,13 @@ def matrix_lines(spark: SparkSession, root: str, index_code: str = "999901",
                               F.array_position(axis, F.col("security_code")).cast("int").alias("col"))
                .unionByName(spark.range(1).select(F.lit(index_code).alias("security_code"),
                                                   F.lit(0).alias("col"))))
+    scan = raw_window_superset("date_time", as_of, days)
     stock_closes = daily_closes(
-        t("equity_bars_1d", "security_code", "date_time", "close")
+        t("equity_bars_1d", "security_code", "date_time", "close").filter(scan)
         .join(members, "security_code", "left_semi"), skip_zero=False)
     index_closes = daily_closes(t("index_bars_1d", "security_code", "date_time", "close")
-                                .filter(F.col("security_code") == index_code), skip_zero=False)
+                                .filter((F.col("security_code") == index_code) & scan),
+                                skip_zero=False)
     day_ts = F.col("day").cast("timestamp_ntz")
     closes = (stock_closes.unionByName(index_closes)
               .filter((day_ts > days_before(r, days)) & (day_ts <= r)))

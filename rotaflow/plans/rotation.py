@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from rotaflow.functions.times import days_before, on_five_minute_mark, ts_lit, usable_close
+from rotaflow.functions.times import (days_before, on_five_minute_mark, raw_window_superset,
+                                      ts_lit, usable_close)
 from rotaflow.operators.bars import daily_closes, latest_row
 from rotaflow.operators.rotation import rotation_on_grid
 from rotaflow.plans.daily import PERIODS, _period_cols
@@ -32,9 +33,10 @@ def windowed_daily_closes(spark: SparkSession, root: str, benchmark: str, as_of:
                           days: int) -> tuple[DataFrame, DataFrame]:
     """Stock and benchmark daily closes (null and zero ignored) inside the window."""
     t = Tables(spark, root)
-    stocks = daily_closes(t("equity_bars_1d", "security_code", "date_time", "close"))
+    scan = raw_window_superset("date_time", as_of, days)
+    stocks = daily_closes(t("equity_bars_1d", "security_code", "date_time", "close").filter(scan))
     bench = daily_closes(t("index_bars_1d", "security_code", "date_time", "close")
-                         .filter(F.col("security_code") == benchmark))
+                         .filter((F.col("security_code") == benchmark) & scan))
     return (stocks.filter(_in_window("day", as_of, days)),
             bench.filter(_in_window("day", as_of, days)).select("day", "close"))
 
@@ -53,7 +55,8 @@ def rotation_intraday(spark: SparkSession, root: str, benchmark: int = DEFAULT_B
     cols = ["security_token", "date_time", "close", "ingested_at"]
 
     def samples(df: DataFrame) -> DataFrame:
-        df = df.filter(on_five_minute_mark("date_time") & usable_close("close"))
+        df = df.filter(raw_window_superset("date_time", as_of, days)
+                       & on_five_minute_mark("date_time") & usable_close("close"))
         df = df.withColumn("sample_time", F.date_trunc("minute", "date_time").cast("timestamp_ntz"))
         df = df.filter(_in_window("sample_time", as_of, days))
         return latest_row(df, ["security_token", "sample_time"],
