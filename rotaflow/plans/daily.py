@@ -13,6 +13,8 @@ from rotaflow.operators.bars import daily_closes, latest_row, period_first_seen
 from rotaflow.operators.grid import filled_grid
 from rotaflow.operators.ranking import global_position
 from rotaflow.operators.reference import current_versions, readable_type
+from rotaflow.session import scratch_path
+from rotaflow.sources import sinks
 from rotaflow.sources.tables import Tables
 
 DAILY_COLUMNS = ["security_code", "date_time", "open", "high", "low", "close", "volume"]
@@ -224,10 +226,22 @@ def movers(bars: DataFrame, timeframe: str = "1d") -> DataFrame:
     return global_position(last, "change_pct", ["security_code"], descending=True, out="rank")
 
 
-def top_movers(spark: SparkSession, root: str, timeframe: str = "1d") -> DataFrame:
-    """Rank of every stock by its latest percent change over the timeframe horizon."""
+MOVERS_SCHEMA = "rank int, security_code string, change_pct double"
+
+
+def top_movers(spark: SparkSession, root: str, timeframe: str = "1d",
+               output: str | None = None) -> DataFrame:
+    """Rank of every stock by its latest percent change over the timeframe horizon.
+
+    The ranking is written as a tab-separated file without header in rank
+    order (below ``output``, or a fresh folder under the checkpoint root)
+    and returned as read back from that file.
+    """
     bars = Tables(spark, root)("equity_bars_1d", "security_code", "date_time", "close")
-    return movers(bars, timeframe).select("rank", "security_code", "change_pct")
+    ranked = movers(bars, timeframe).select("rank", "security_code", "change_pct")
+    path = output or scratch_path(spark, "top_movers")
+    sinks.write_ranked_tsv(ranked, path, "rank", ["rank", "security_code", "change_pct"])
+    return spark.read.schema(MOVERS_SCHEMA).option("sep", "\t").csv(path)
 
 
 TOP_MOVERS_SQL = """
@@ -476,31 +490,6 @@ FROM equity_bars_1d
 """
 
 
-def retention_purge(spark: SparkSession, root: str, as_of: str = "2026-11-14 00:00:00",
-                    intraday_days: int = 140, eod_days: int = 4380) -> DataFrame:
-    """Rows that survive retention: intraday 140 days, end of day 4380 days."""
-    t = Tables(spark, root)
-    r = ts_lit(as_of)
-    intraday = (t("equity_bars_1min", "security_token", "date_time", "close")
-                .filter(F.col("date_time") >= days_before(r, intraday_days))
-                .select(F.lit("intraday").alias("store"),
-                        F.col("security_token").cast("string").alias("security"),
-                        "date_time", "close"))
-    eod = (t("equity_bars_1d", "security_code", "date_time", "close")
-           .filter(F.col("date_time") >= days_before(r, eod_days))
-           .select(F.lit("eod").alias("store"), F.col("security_code").alias("security"),
-                   "date_time", "close"))
-    return intraday.unionByName(eod)
-
-
-RETENTION_PURGE_SQL = """
-SELECT 'intraday' AS store, CAST(security_token AS VARCHAR) AS security, date_time, close
-FROM equity_bars_1min WHERE date_time >= TIMESTAMP '2026-11-14 00:00:00' - INTERVAL 140 DAY
-UNION ALL
-SELECT 'eod', security_code, date_time, close
-FROM equity_bars_1d WHERE date_time >= TIMESTAMP '2026-11-14 00:00:00' - INTERVAL 4380 DAY
-"""
-
 QUALITY_REQUIRED_COLUMNS = ["security_code", "date_time", "close"]
 
 
@@ -540,16 +529,12 @@ GROUP BY b.security_code
 """
 
 
-def price_datalists(spark: SparkSession, root: str, as_of: str = "2026-11-14 00:00:00",
-                    days: int = 365) -> DataFrame:
+def datalists(bars: DataFrame) -> DataFrame:
     """Per stock, its daily price points in time order as six-decimal text records.
 
-    Each group holds one stock's rows of the lookback window (about one per
+    Each group holds one stock's rows of a lookback window (about one per
     trading day), so the collected list is bounded by the window length.
     """
-    r = ts_lit(as_of)
-    bars = (Tables(spark, root)("equity_bars_1d", *DAILY_COLUMNS)
-            .filter((F.col("date_time") > days_before(r, days)) & (F.col("date_time") <= r)))
     local = local_time_col("date_time")
     record = F.struct(
         F.date_format(local, "yyyy-MM-dd").alias("date"),
@@ -567,6 +552,27 @@ def price_datalists(spark: SparkSession, root: str, as_of: str = "2026-11-14 00:
             .select("security_code", F.transform("_pts", lambda p: p["r"]).alias("data")))
 
 
+DATALIST_SCHEMA = ("security_code string, data array<struct<date:string,time:string,open:string,"
+                   "high:string,low:string,close:string,volume:string,value:string,"
+                   "trades:string>>")
+
+
+def price_datalists(spark: SparkSession, root: str, as_of: str = "2026-11-14 00:00:00",
+                    days: int = 365, output: str | None = None) -> DataFrame:
+    """Chart data lists of every stock over the window, written per stock and as one file.
+
+    Returns the whole file as read back.
+    """
+    r = ts_lit(as_of)
+    bars = (Tables(spark, root)("equity_bars_1d", *DAILY_COLUMNS)
+            .filter((F.col("date_time") > days_before(r, days)) & (F.col("date_time") <= r)))
+    lists = datalists(bars)
+    path = output or scratch_path(spark, "price_datalists")
+    sinks.write_per_key(lists, f"{path}/by_symbol", "security_code")
+    sinks.write_document(lists, f"{path}/all")
+    return spark.read.schema(DATALIST_SCHEMA).json(f"{path}/all")
+
+
 def forward_fill_grid(spark: SparkSession, root: str, as_of: str = "2026-11-14 00:00:00",
                       days: int = 90, leading: bool = False) -> DataFrame:
     """Daily close grid over all dates and stocks of a window, gaps filled forward."""

@@ -22,14 +22,13 @@ REFERENCE_TABLES = ["indices", "companies", "stocks", "indices_stocks", "market_
 
 def reference_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The reference tables built from the listing and master tables."""
+    from rotaflow.plans.reference import constituent_codes
     t = Tables(spark, root)
     indices = t("index_listing", "security_code", F.col("company_name").alias("name"), "symbol")
     companies = append_missing_names(t("company_master", "company_name"),
                                      t("index_listing", "company_name")).select("name")
     stocks = t("stock_listing", "company_name", "security_code")
-    constituents = (t("index_listing", "security_codes")
-                    .select(F.explode("security_codes").alias("security_code"))
-                    .filter(F.col("security_code").isNotNull()).distinct())
+    constituents = constituent_codes(t("index_listing", "security_codes"))
     metadata = market_metadata_rows(t("index_listing"), t("security_master"), t("company_master"))
     return {
         "indices": indices.withColumn("slug", slugify("name")),
@@ -66,3 +65,13 @@ def load_reference_data(spark: SparkSession, root: str, target: str, marks: str,
             "table_name", when.alias("updated_at"), F.lit(True).alias("full_refresh_required"))
         stores.upsert_marks(spark, marks, new)
     return rebuilt
+
+
+def publish_table(spark: SparkSession, df: DataFrame, target: str, marks: str, name: str,
+                  load_time: str | None = None) -> DataFrame:
+    """Write one reference table as a new version and record its watermark; returns it read back."""
+    stores.write_version(df, f"{target}/{name}")
+    when = ts_lit(load_time) if load_time else F.current_timestamp().cast("timestamp_ntz")
+    stores.upsert_marks(spark, marks, spark.createDataFrame([(name,)], "table_name string").select(
+        "table_name", when.alias("updated_at"), F.lit(True).alias("full_refresh_required")))
+    return stores.read_store(spark, f"{target}/{name}")

@@ -48,13 +48,26 @@ FROM v WHERE TRY_CAST(trim(security_type_code) AS INTEGER) IN (5, 26) AND ticker
 """
 
 
-def index_constituents(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct constituent security codes over all indices."""
-    lists = Tables(spark, root)("index_listing", "security_codes")
-    return (lists.select(F.explode("security_codes").alias("security_code"))
+def constituent_codes(indices: DataFrame) -> DataFrame:
+    """Distinct non-null codes of all index constituent lists."""
+    return (indices.select(F.explode("security_codes").alias("security_code"))
             .filter(F.col("security_code").isNotNull()).distinct())
 
 
+def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` with its watermark in a fresh folder; return it read back."""
+    from rotaflow.plans.refdata import publish_table
+    from rotaflow.session import scratch_path
+    return publish_table(spark, df, scratch_path(spark, "reference"), scratch_path(spark, "marks"),
+                         name)
+
+
+def index_constituents(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct constituent security codes over all indices, written as indices_stocks."""
+    codes = constituent_codes(Tables(spark, root)("index_listing", "security_codes"))
+    return _published(spark, codes, "indices_stocks")
+
+
 INDEX_CONSTITUENTS_SQL = """
 SELECT DISTINCT c AS security_code FROM (SELECT unnest(security_codes) AS c FROM index_listing)
 WHERE c IS NOT NULL
@@ -104,9 +117,13 @@ INDEX_METADATA_SQL = "WITH " + _INDEX_META_SQL + "SELECT * FROM im"
 
 
 def market_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Constituent and index metadata stacked, slugged, one row per security code."""
+    """Constituent and index metadata stacked, slugged, one row per security code.
+
+    Written as the market_metadata table with its watermark; returned as read back.
+    """
     t = Tables(spark, root)
-    return market_metadata_rows(t("index_listing"), t("security_master"), t("company_master"))
+    rows = market_metadata_rows(t("index_listing"), t("security_master"), t("company_master"))
+    return _published(spark, rows, "market_metadata")
 
 
 def append_index_names(spark: SparkSession, root: str) -> DataFrame:
