@@ -98,3 +98,18 @@ def append_missing_names(companies: DataFrame, indices: DataFrame) -> DataFrame:
              .join(names.filter(F.col("name").isNotNull()).distinct(), "name", "left_anti"))
     return (names.withColumn("from", F.lit("company"))
             .unionByName(extra.withColumn("from", F.lit("index"))))
+
+
+def with_default_identity(df: DataFrame) -> DataFrame:
+    """Fill identity columns a price frame lacks from its symbol.
+
+    security_code, ticker and name default to the symbol; slug defaults to
+    the quick slug of the name. Columns that exist are kept as they are.
+    """
+    out = df
+    for col in ("security_code", "ticker", "name"):
+        if col not in out.columns:
+            out = out.withColumn(col, F.col("symbol"))
+    if "slug" not in out.columns:
+        out = out.withColumn("slug", quick_slug("name"))
+    return out

@@ -573,6 +573,23 @@ def price_datalists(spark: SparkSession, root: str, as_of: str = "2026-11-14 00:
     return spark.read.schema(DATALIST_SCHEMA).json(f"{path}/all")
 
 
+PRICE_DATALISTS_SQL = """
+WITH b AS (SELECT *, date_time + INTERVAL 330 MINUTE AS lt FROM equity_bars_1d
+           WHERE date_time > TIMESTAMP '2026-11-14 00:00:00' - INTERVAL 365 DAY
+             AND date_time <= TIMESTAMP '2026-11-14 00:00:00')
+SELECT security_code, list({'date': strftime(lt, '%Y-%m-%d'), 'time': strftime(lt, '%H:%M:%S'),
+    'open': printf('%.6f', coalesce(open, close, 0.0)),
+    'high': printf('%.6f', coalesce(high, close, 0.0)),
+    'low': printf('%.6f', coalesce(low, close, 0.0)),
+    'close': printf('%.6f', coalesce(close, 0.0)),
+    'volume': printf('%.6f', coalesce(CAST(volume AS DOUBLE), 0.0)),
+    'value': '0.000000', 'trades': '0.000000'}
+  ORDER BY date_time, close NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST,
+           volume NULLS FIRST) AS data
+FROM b GROUP BY security_code
+"""
+
+
 def forward_fill_grid(spark: SparkSession, root: str, as_of: str = "2026-11-14 00:00:00",
                       days: int = 90, leading: bool = False) -> DataFrame:
     """Daily close grid over all dates and stocks of a window, gaps filled forward."""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from rotaflow.functions.text import quick_slug
+from rotaflow.operators.bars import latest_row
 from rotaflow.plans.daily import daily_changes
 from rotaflow.plans.rotation import (DEFAULT_BENCHMARK_CODE, ROTATION_DAILY_SQL,
                                      daily_rotation_sql, rotation_daily)
@@ -162,3 +163,39 @@ SELECT coalesce(ca.security_code, cb.security_code) AS security_code,
 FROM ca FULL OUTER JOIN cb USING (security_code)
 LEFT JOIN df ON df.security_code = coalesce(ca.security_code, cb.security_code)
 """)
+
+
+def rotation_snapshot(spark: SparkSession, root: str, benchmark: str = DEFAULT_BENCHMARK_CODE) -> DataFrame:
+    """Latest complete rotation point of every stock: the view a dashboard reads."""
+    pts = complete_points(rotation_daily(spark, root, benchmark))
+    return latest_row(pts, ["security_code"], ["day"], ["day", "ratio", "momentum", "quadrant"])
+
+
+ROTATION_SNAPSHOT_SQL = _with_rotation("""
+SELECT security_code, day, ratio, momentum, quadrant FROM rot
+WHERE ratio IS NOT NULL AND momentum IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY security_code ORDER BY day DESC) = 1
+""")
+
+
+def quadrant_transitions(spark: SparkSession, root: str,
+                         benchmark: str = DEFAULT_BENCHMARK_CODE) -> DataFrame:
+    """Days on which a stock's quadrant differs from its previous complete point.
+
+    Moves into leading or lagging are what rotation alerts watch for.
+    """
+    pts = complete_points(rotation_daily(spark, root, benchmark)).select(
+        "security_code", "day", "quadrant")
+    prev = F.lag("quadrant").over(Window.partitionBy("security_code").orderBy("day"))
+    return (pts.withColumn("from_quadrant", prev)
+            .filter(F.col("from_quadrant").isNotNull() & (F.col("from_quadrant") != F.col("quadrant")))
+            .select("security_code", "day", "from_quadrant", F.col("quadrant").alias("to_quadrant")))
+
+
+QUADRANT_TRANSITIONS_SQL = _with_rotation(""",
+p AS (SELECT security_code, day, quadrant,
+        lag(quadrant) OVER (PARTITION BY security_code ORDER BY day) AS from_quadrant
+      FROM rot WHERE ratio IS NOT NULL AND momentum IS NOT NULL)
+SELECT security_code, day, from_quadrant, quadrant AS to_quadrant FROM p
+WHERE from_quadrant IS NOT NULL AND from_quadrant <> quadrant
+""")

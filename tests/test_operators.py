@@ -119,3 +119,10 @@ def test_constituent_pairs_unequal_and_null_lists(spark):
                                "stocks array<string>, security_codes array<string>")
     got = sorted(tuple(r) for r in constituent_pairs(df).collect())
     assert got == [("A", "1"), ("B", "2"), ("C", None), ("X", None)]
+
+
+def test_default_identity_fills_only_missing(spark):
+    from rotaflow.operators.reference import with_default_identity
+    df = spark.createDataFrame([("ABC Corp", "X1")], "symbol string, security_code string")
+    row = with_default_identity(df).first()
+    assert (row.security_code, row.ticker, row.name, row.slug) == ("X1", "ABC Corp", "ABC Corp", "abc-corp")
