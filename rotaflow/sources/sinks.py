@@ -73,3 +73,20 @@ def read_trails(spark: SparkSession, path: str) -> DataFrame:
     return pts.select("benchmark", "symbol", (F.col("pos") + 1).alias("point"),
                       F.col("p")[0].alias("date"), F.col("p")[1].try_cast("double").alias("ratio"),
                       F.col("p")[2].try_cast("double").alias("momentum"))
+
+
+def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Read a wide close-matrix text file back into long form.
+
+    The first line names the columns ('Date' then the security codes); each
+    further line is a time followed by one close per column, empty where a
+    security had no close yet. Returns security_code, time, close.
+    """
+    lines = spark.read.text(path).select(F.split("value", ",", -1).alias("f"))
+    header = lines.filter(F.col("f")[0] == "Date").select(F.col("f").alias("h"))
+    codes = header.select(F.slice("h", 2, F.size("h") - 1)).scalar()
+    body = lines.filter(F.col("f")[0] != "Date")
+    cells = body.select(F.to_timestamp_ntz(F.col("f")[0]).alias("time"),
+                        F.posexplode(F.slice("f", 2, F.size("f") - 1)).alias("pos", "v"))
+    return cells.select(F.element_at(codes, F.col("pos") + 1).alias("security_code"), "time",
+                        F.when(F.col("v") != "", F.col("v").try_cast("double")).alias("close"))

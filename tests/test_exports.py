@@ -29,3 +29,35 @@ def test_per_symbol_export_round_trip(spark):
     df = exports.per_symbol_export(spark, data_dir("sf0.01"))
     assert df.count() > 0
     assert all(len(point) == 9 for r in df.collect() for point in r["data"])
+
+
+def test_matrix_file_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from rotaflow.session import scratch_path
+    from rotaflow.sources.sinks import read_matrix, write_lines
+    lines = exports.matrix_lines(spark, data_dir("sf0.01"))
+    path = scratch_path(spark, "matrix")
+    write_lines(lines, path)
+    back = read_matrix(spark, path)
+    cells = [r for line in lines.filter("line_no > 0").collect()
+             for r in [line["line"].split(",")]]
+    codes = lines.filter("line_no = 0").first()["line"].split(",")[1:]
+    expected = [(code, c[0], float(v) if v else None)
+                for c in cells for code, v in zip(codes, c[1:])]
+    got = [(r.security_code, r.time.strftime("%Y-%m-%d %H:%M:%S"), r.close)
+           for r in back.collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert back.filter(F.col("security_code").isNull()).count() == 0
+
+
+def test_jdbc_slices_cover_the_window_without_overlap():
+    import datetime as dt
+
+    from rotaflow.sources.jdbc import slice_predicates, time_slices
+    end = dt.datetime(2026, 11, 14)
+    slices = time_slices(end, 730, 6)
+    assert slices[0][1] == end and slices[-1][0] == end - dt.timedelta(days=4380)
+    assert all(a[0] == b[1] for a, b in zip(slices, slices[1:]))
+    assert slice_predicates("date_time", slices[:1]) == [
+        "date_time > '2024-11-14 00:00:00' AND date_time <= '2026-11-14 00:00:00'"]
