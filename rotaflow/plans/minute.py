@@ -252,8 +252,10 @@ def insert_if_absent(spark: SparkSession, root: str,
         "equity_bars_1min", "security_token", "date_time", "close", "ingested_at"))
     c = ts_lit(cutoff)
     store = samples.filter(F.col("date_time") < c)
-    batch = samples.filter(F.col("date_time") >= days_before(c, 1))
-    return append_absent(store, batch, ["security_token", "date_time"])
+    since = days_before(c, 1)
+    batch = samples.filter(F.col("date_time") >= since)
+    return append_absent(store, batch, ["security_token", "date_time"],
+                         scope=F.col("date_time") >= since)
 
 
 INSERT_IF_ABSENT_SQL = """

@@ -32,7 +32,7 @@ def insert_new(batch: DataFrame, store: str, keys: list[str], day_expr) -> None:
         return
     new = batch
     if path_exists(spark, store):
-        stored = spark.read.parquet(store).filter(F.col("day").isin(days)).select(*keys).distinct()
+        stored = spark.read.parquet(store).filter(F.col("day").isin(days)).select(*keys)
         new = batch.join(stored, keys, "left_anti")
     new.write.mode("append").partitionBy("day").parquet(store)
 
