@@ -4,7 +4,8 @@ A wide ``time x symbol`` matrix forces a fill window with no partition key,
 so the whole matrix would go through one task. These operators keep the
 long form ``(key, time, value)``, partitioned by key, and build the grid by
 exploding a bounded list of times (the distinct times of a lookback window)
-onto each key - no join, no all-pairs product of two large sides.
+onto each key and looking each time up in the key's own values - no join,
+no all-pairs product of two large sides.
 """
 
 from __future__ import annotations
@@ -21,12 +22,6 @@ def time_axis(times: DataFrame, time_col: str):
     return times.select(F.sort_array(F.collect_set(time_col))).scalar()
 
 
-def dense_grid(keys: DataFrame, key_col: str, times: DataFrame, time_col: str) -> DataFrame:
-    """Every key paired with every time of ``times``: ``key_col, time_col``."""
-    axis = time_axis(times, time_col)
-    return keys.select(key_col).distinct().select(key_col, F.explode(axis).alias(time_col))
-
-
 def forward_fill(df: DataFrame, key: str, order: str, col: str, out: str | None = None,
                  leading: bool = False) -> DataFrame:
     """Fill nulls of ``col`` with the key's last earlier value in ``order``.
@@ -44,9 +39,21 @@ def forward_fill(df: DataFrame, key: str, order: str, col: str, out: str | None
     return df.withColumn(out, filled)
 
 
+def grid_by_key(values: DataFrame, key: str, time_col: str, axis, value: str = "close") -> DataFrame:
+    """Every key of ``values`` on every time of ``axis``, with the key's value or null.
+
+    Each key's values are gathered into one map (bounded by the lookback
+    window, one entry per time), then the axis is exploded and looked up in
+    it. Grid, fill and any later window per key share this one shuffle by key.
+    """
+    per_key = values.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct(time_col, value))).alias("_values"))
+    return (per_key.select(key, "_values", F.explode(axis).alias(time_col))
+            .select(key, time_col, F.element_at("_values", F.col(time_col)).alias(value)))
+
+
 def filled_grid(closes: DataFrame, key: str, time_col: str, value: str = "close",
                 leading: bool = False) -> DataFrame:
     """Grid of every key of ``closes`` times every time of ``closes``, filled."""
-    grid = dense_grid(closes, key, closes, time_col)
-    joined = grid.join(closes.select(key, time_col, value), [key, time_col], "left")
-    return forward_fill(joined, key, time_col, value, leading=leading)
+    grid = grid_by_key(closes, key, time_col, time_axis(closes, time_col), value)
+    return forward_fill(grid, key, time_col, value, leading=leading)

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from rotaflow.operators.grid import forward_fill, time_axis
+from rotaflow.operators.grid import forward_fill, grid_by_key, time_axis
 
 MIN_DEVIATION = 1e-9
 
@@ -67,14 +67,11 @@ def rotation_on_grid(closes: DataFrame, bench: DataFrame, key: str, time_col: st
     Returns key, time, close, benchmark_close, ratio, momentum, quadrant.
     """
     axis = time_axis(closes.select(time_col).unionByName(bench.select(time_col)), time_col)
-    stocks = (closes.select(key).distinct()
-              .select(key, F.explode(axis).alias(time_col))
-              .join(closes.select(key, time_col, "close"), [key, time_col], "left"))
-    stocks = forward_fill(stocks, key, time_col, "close")
-    bgrid = (closes.sparkSession.range(1).select(F.lit(1).alias("_bk"))
-             .select("_bk", F.explode(axis).alias(time_col))
-             .join(bench.select(time_col, F.col("close").alias("_bclose")), [time_col], "left"))
-    bgrid = forward_fill(bgrid, "_bk", time_col, "_bclose", out="benchmark_close")
+    stocks = forward_fill(grid_by_key(closes.select(key, time_col, "close"), key, time_col, axis),
+                          key, time_col, "close")
+    bench_values = bench.select(F.lit(1).alias("_bk"), time_col, F.col("close").alias("_bclose"))
+    bgrid = forward_fill(grid_by_key(bench_values, "_bk", time_col, axis, "_bclose"),
+                         "_bk", time_col, "_bclose", out="benchmark_close")
     joined = stocks.join(F.broadcast(bgrid.select(time_col, "benchmark_close")), [time_col], "left")
     return rotation_metrics(joined, key, time_col, n=n).select(
         key, time_col, "close", "benchmark_close", "ratio", "momentum", "quadrant")
