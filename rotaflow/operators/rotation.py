@@ -82,20 +82,28 @@ def rotation_by_group(closes: DataFrame, bench: DataFrame, group: list[str], key
     """Rotation computed separately inside each ``group`` (for example one request set-up).
 
     ``closes``: group, key, time, close. ``bench``: group, time, close. Each
-    group gets its own time grid (times where any of its securities or its
-    benchmark has a close); the grid is built by an equi-join of the
-    group's securities with the group's times, never across groups.
+    group gets its own time axis (times where any of its securities or its
+    benchmark has a close): one sorted array per group, bounded by the
+    group's lookback window. Each (group, key) gathers its closes into a map
+    and looks up every axis time in it, so the grid, fill and rolling
+    windows share one shuffle by (group, key); no join pairs rows across
+    groups or keys.
     """
-    times = (closes.select(*group, time_col).unionByName(bench.select(*group, time_col))
-             .distinct())
-    members = closes.select(*group, key).distinct()
-    stocks = (members.join(times, group)
-              .join(closes.select(*group, key, time_col, "close"), [*group, key, time_col], "left"))
+    times = closes.select(*group, time_col).unionByName(bench.select(*group, time_col))
+    axes = times.groupBy(*group).agg(F.sort_array(F.collect_set(time_col)).alias("_axis"))
+
+    def on_axis(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+        per_key = values.groupBy(*keys).agg(
+            F.map_from_entries(F.collect_list(F.struct(time_col, value))).alias("_values"))
+        return (per_key.join(axes, group)
+                .select(*keys, "_values", F.explode("_axis").alias(time_col))
+                .select(*keys, time_col, F.element_at("_values", F.col(time_col)).alias(value)))
+
+    stocks = on_axis(closes.select(*group, key, time_col, "close"), [*group, key], "close")
     w_key = Window.partitionBy(*group, key).orderBy(time_col)
     stocks = stocks.withColumn("close", F.last("close", ignorenulls=True).over(
         w_key.rowsBetween(Window.unboundedPreceding, 0)))
-    bgrid = times.join(bench.select(*group, time_col, F.col("close").alias("_b")),
-                       [*group, time_col], "left")
+    bgrid = on_axis(bench.select(*group, time_col, F.col("close").alias("_b")), group, "_b")
     w_group = Window.partitionBy(*group).orderBy(time_col)
     bgrid = bgrid.select(*group, time_col, F.last("_b", ignorenulls=True).over(
         w_group.rowsBetween(Window.unboundedPreceding, 0)).alias("benchmark_close"))
