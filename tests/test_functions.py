@@ -86,3 +86,23 @@ def test_whole_seconds_truncate_toward_zero(spark):
     df = df.select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
     got = [r[0] for r in df.select(times.whole_seconds_between(F.col("a"), F.col("b"))).collect()]
     assert got == [10, -10]
+
+
+def test_sql_functions_equal_column_functions(spark):
+    from rotaflow.functions.sql import register_sql_functions
+    from tests.conftest import data_dir
+    register_sql_functions(spark)
+    companies = spark.read.parquet(f"{data_dir('odd')}/company_master.parquet")
+    companies.createOrReplaceTempView("companies_for_sql")
+    got = spark.sql("SELECT slugify(company_name), quick_slug(company_name), "
+                    "compact_key(company_name) FROM companies_for_sql").collect()
+    want = companies.select(text.slugify("company_name"), text.quick_slug("company_name"),
+                            text.compact_key("company_name")).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    bars = spark.read.parquet(f"{data_dir('odd')}/equity_bars_1d.parquet")
+    bars.createOrReplaceTempView("bars_for_sql")
+    got = spark.sql("SELECT exchange_time(date_time), week_of_year_monday(exchange_date(date_time)) "
+                    "FROM bars_for_sql").collect()
+    want = bars.select(times.to_local_time("date_time"),
+                       times.week_of_year_monday(times.local_date("date_time"))).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
