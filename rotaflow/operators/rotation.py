@@ -26,10 +26,25 @@ from rotaflow.operators.grid import forward_fill, grid_by_key, time_axis
 MIN_DEVIATION = 1e-9
 
 
-def _normalised(x: str, w, n: int) -> Column:
-    sd = F.stddev_samp(x).over(w)
-    ok = (F.count(x).over(w) == n) & (sd > MIN_DEVIATION)
-    return F.when(ok, F.lit(100.0) + (F.col(x) - F.avg(x).over(w)) / sd)
+def _normalised(df: DataFrame, x: str, w, n: int, out: str) -> DataFrame:
+    """Add ``out`` = 100 + (x - mean) / sample sd over the current and n-1 earlier rows.
+
+    The n values are read with ``lag`` (constant work per row, all on one
+    window spec) and the mean and deviation are plain arithmetic on them:
+    a two-pass deviation, so a constant run stays below the 1e-9 floor.
+    Null when any of the n values is missing or fewer than n rows exist.
+    """
+    names = [f"_{out}_{i}" for i in range(n)]
+    step = df.select("*", *[(F.col(x) if i == 0 else F.lag(x, i).over(w)).alias(c)
+                            for i, c in enumerate(names)])
+    mean = sum((F.col(c) for c in names), F.lit(0.0)) / n
+    step = step.withColumn(f"_{out}_mean", mean)
+    m = F.col(f"_{out}_mean")
+    sd = F.sqrt(sum(((F.col(c) - m) * (F.col(c) - m) for c in names), F.lit(0.0)) / (n - 1))
+    step = step.withColumn(f"_{out}_sd", sd)
+    value = F.when(F.col(f"_{out}_sd") > MIN_DEVIATION,
+                   F.lit(100.0) + (F.col(x) - m) / F.col(f"_{out}_sd"))
+    return step.withColumn(out, value).drop(*names, f"_{out}_mean", f"_{out}_sd")
 
 
 def quadrant(ratio: Column, momentum: Column) -> Column:
@@ -44,12 +59,11 @@ def rotation_metrics(grid: DataFrame, key: str, order: str, c: str = "close",
                      b: str = "benchmark_close", n: int = 10) -> DataFrame:
     """Add ``ratio``, ``momentum`` and ``quadrant`` to a filled grid."""
     w = Window.partitionBy(key).orderBy(order)
-    roll = w.rowsBetween(-(n - 1), 0)
     step = grid.withColumn("_rs", F.lit(100.0) * F.try_divide(F.col(c), F.col(b)))
-    step = step.withColumn("ratio", _normalised("_rs", roll, n))
+    step = _normalised(step, "_rs", w, n, "ratio")
     step = step.withColumn("_roc", F.lit(100.0) * (
         F.try_divide(F.col("ratio"), F.lag("ratio").over(w)) - 1))
-    step = step.withColumn("momentum", _normalised("_roc", roll, n))
+    step = _normalised(step, "_roc", w, n, "momentum")
     return (step.withColumn("quadrant", quadrant(F.col("ratio"), F.col("momentum")))
             .drop("_rs", "_roc"))
 
@@ -109,12 +123,11 @@ def rotation_by_group(closes: DataFrame, bench: DataFrame, group: list[str], key
         w_group.rowsBetween(Window.unboundedPreceding, 0)).alias("benchmark_close"))
     joined = stocks.join(bgrid, [*group, time_col], "left")
     w = Window.partitionBy(*group, key).orderBy(time_col)
-    roll = w.rowsBetween(-(n - 1), 0)
     step = joined.withColumn("_rs", F.lit(100.0) * F.try_divide(F.col("close"),
                                                                 F.col("benchmark_close")))
-    step = step.withColumn("ratio", _normalised("_rs", roll, n))
+    step = _normalised(step, "_rs", w, n, "ratio")
     step = step.withColumn("_roc", F.lit(100.0) * (
         F.try_divide(F.col("ratio"), F.lag("ratio").over(w)) - 1))
-    step = step.withColumn("momentum", _normalised("_roc", roll, n))
+    step = _normalised(step, "_roc", w, n, "momentum")
     return (step.withColumn("quadrant", quadrant(F.col("ratio"), F.col("momentum")))
             .drop("_rs", "_roc"))
