@@ -61,3 +61,20 @@ def test_jdbc_slices_cover_the_window_without_overlap():
     assert all(a[0] == b[1] for a, b in zip(slices, slices[1:]))
     assert slice_predicates("date_time", slices[:1]) == [
         "date_time > '2024-11-14 00:00:00' AND date_time <= '2026-11-14 00:00:00'"]
+
+
+def test_price_store_rows_are_positive_metadata_prices_in_window(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from rotaflow.plans import reference
+    root = data_dir("odd")
+    store = exports.price_store_load(spark, root)
+    assert store.filter(F.col("close_price") <= 0).count() == 0
+    earliest = dt.datetime(2026, 11, 14) - dt.timedelta(days=3650)
+    assert store.filter(F.col("created_at") < F.lit(earliest)).count() == 0
+    symbols = {r[0] for r in reference.market_metadata(spark, root).select("symbol").collect()}
+    got = {r[0] for r in store.select("symbol").distinct().collect()}
+    assert got and got <= symbols
+    assert {r[0] for r in store.select("source").distinct().collect()} == {"intraday", "eod"}
