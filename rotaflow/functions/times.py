@@ -75,11 +75,15 @@ def parse_lenient_time(c) -> Column:
 
     'T' becomes a space, a trailing '+05:30' or '+00:00' is dropped (not
     applied), the rest must read as 'yyyy-MM-dd HH:mm:ss'; anything else
-    gives null instead of an error.
+    (including impossible dates) gives null instead of an error. The value
+    is built as a wall-clock timestamp, so the session time zone plays no part.
     """
     text = F.regexp_replace(_col(c), "T", " ")
     text = F.regexp_replace(text, r"(\+05:30|\+00:00)$", "")
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+    part = lambda i: F.regexp_extract(text, pattern, i).try_cast("int")
+    parsed = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    return F.when(text.rlike(pattern), parsed)
 
 
 def session_refresh_at(c, every_minutes: int = 10) -> Column:
@@ -109,10 +113,16 @@ def session_refresh_at(c, every_minutes: int = 10) -> Column:
 
 
 def whole_seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in whole seconds, fractions dropped toward zero."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return (F.when(micros >= 0, F.floor(micros / 1_000_000))
-            .otherwise(F.ceil(micros / 1_000_000))).cast("long")
+    """``later - earlier`` in whole seconds, fractions dropped toward zero.
+
+    Computed on the wall-clock values, independent of the session time zone.
+    """
+    return F.timestamp_diff("SECOND", earlier, later).cast("long")
+
+
+def micros_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in microseconds, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
 def raw_window_superset(c, as_of, days: int, slack_days: int = 1) -> Column:

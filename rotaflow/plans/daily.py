@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from rotaflow.functions.requests import horizon_rows
 from rotaflow.functions.text import fixed_decimals
 from rotaflow.functions.times import (days_before, eod_label as eod_label_col, local_date,
-                                      raw_window_superset, to_local_time as local_time_col,
-                                      ts_lit, week_of_year_monday)
+                                      micros_between, raw_window_superset,
+                                      to_local_time as local_time_col, ts_lit,
+                                      week_of_year_monday)
 from rotaflow.operators.bars import daily_closes, latest_row, period_first_seen
 from rotaflow.operators.grid import filled_grid
 from rotaflow.operators.ranking import global_position
@@ -310,7 +311,7 @@ def backfill_slice_stats(spark: SparkSession, root: str,
     r = ts_lit(as_of)
     span = SLICE_DAYS * 86_400_000_000
     bars = Tables(spark, root)("equity_bars_1d", "date_time")
-    age = F.unix_micros(r.cast("timestamp")) - F.unix_micros(F.col("date_time").cast("timestamp"))
+    age = micros_between(r, F.col("date_time"))
     sliced = (bars.filter((F.col("date_time") <= r)
                           & (F.col("date_time") > days_before(r, SLICE_DAYS * SLICES)))
               .withColumn("slice", (F.floor(age / span) + 1).cast("int")))

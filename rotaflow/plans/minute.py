@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rotaflow.functions.text import fixed_decimals
-from rotaflow.functions.times import days_before, ts_lit, whole_seconds_between
+from rotaflow.functions.times import days_before, micros_between, ts_lit, whole_seconds_between
 from rotaflow.operators.bars import five_minute_samples, latest_row, segmented_lag
 from rotaflow.operators.listing import listed_symbols, one_listing_per_token
 from rotaflow.sources.tables import Tables
@@ -193,8 +193,7 @@ def late_arrivals(spark: SparkSession, root: str, allowed_minutes: int = 10) ->
     bars = Tables(spark, root)("equity_bars_1min", "security_token", "date_time", "ingested_at")
     delay = whole_seconds_between(F.col("ingested_at"), F.col("date_time"))
     limit_micros = int(allowed_minutes) * 60 * 1_000_000
-    late = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-            - F.unix_micros(F.col("date_time").cast("timestamp"))) > limit_micros
+    late = micros_between(F.col("ingested_at"), F.col("date_time")) > limit_micros
     return bars.groupBy("security_token").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late"),
         F.max(delay).alias("max_delay_seconds"))

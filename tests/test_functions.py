@@ -106,3 +106,17 @@ def test_sql_functions_equal_column_functions(spark):
     want = bars.select(times.to_local_time("date_time"),
                        times.week_of_year_monday(times.local_date("date_time"))).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2026-03-08 01:30:00", "2026-03-08 03:30:00")], "a string, b string")
+        df = df.select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+        assert df.select(times.whole_seconds_between(F.col("b"), F.col("a"))).first()[0] == 7200
+        gap = one_col(spark, ["2026-03-08T02:30:00+05:30", "2026-02-30 10:00:00"])
+        assert [r[0] for r in gap.select(times.parse_lenient_time("x")).collect()] == [
+            dt.datetime(2026, 3, 8, 2, 30), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
