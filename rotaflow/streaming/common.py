@@ -47,3 +47,61 @@ def touched_days(batch: DataFrame, day_col: str = "day") -> list:
     A micro-batch spans a bounded stretch of arrival time, so the list is short.
     """
     return [r[0] for r in batch.select(day_col).distinct().collect()]
+
+
+def _complete_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers N of sub-folders ``<prefix>N`` of ``folder`` whose write completed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return out
+
+
+def read_partials(spark: SparkSession, store: str, merge) -> DataFrame | None:
+    """Merged view of a partial store: latest compacted version plus later batch partials.
+
+    Partials live in ``<store>/batch_id=N``; compactions in
+    ``<store>_compacted/upto=N``. ``merge`` folds rows of either kind into
+    the final rows. Returns None before the first batch.
+    """
+    compacted = _complete_dirs(spark, f"{store}_compacted", "upto=")
+    upto = max(compacted) if compacted else -1
+    parts = None
+    if path_exists(spark, store):
+        parts = spark.read.parquet(store).filter(F.col("batch_id") > upto).drop("batch_id")
+    if upto >= 0:
+        base = spark.read.parquet(f"{store}_compacted/upto={upto}")
+        parts = base if parts is None else base.unionByName(parts)
+    return None if parts is None else merge(parts)
+
+
+def compact_partials(spark: SparkSession, store: str, fold) -> int | None:
+    """Fold all partials into a new compacted version; returns the last batch id it covers.
+
+    ``fold`` maps partial rows to partial rows (same columns). Nothing is
+    deleted: readers switch to the new version once its write has completed,
+    and the partials it covers are no longer read.
+    """
+    if not path_exists(spark, store):
+        return None
+    upto = spark.read.parquet(store).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    done = _complete_dirs(spark, f"{store}_compacted", "upto=")
+    base = max(done) if done else -1
+    if base >= upto:
+        return base
+    rows = (spark.read.parquet(store)
+            .filter((F.col("batch_id") > base) & (F.col("batch_id") <= upto)).drop("batch_id"))
+    if base >= 0:
+        rows = spark.read.parquet(f"{store}_compacted/upto={base}").unionByName(rows)
+    fold(rows).write.parquet(f"{store}_compacted/upto={upto}")
+    return upto

@@ -2,8 +2,9 @@
 
 Every micro-batch adds partial sample closes (latest row per token and
 5-minute sample time, by date_time, ingested_at, close) under its batch
-id, then recomputes the rotation over the lookback window from all
-partials and writes it as a new result version. Late rows therefore
+id, then recomputes the rotation over the lookback window from the
+compacted partials plus later batches and writes it as a new result
+version. Late rows therefore
 revise the samples and every rotation row they affect.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rotaflow.functions.times import days_before, on_five_minute_mark, ts_lit, usable_close
 from rotaflow.operators.rotation import rotation_on_grid
 from rotaflow.sources import stores
-from rotaflow.streaming.common import run_to_end
+from rotaflow.streaming.common import compact_partials, read_partials, run_to_end
 
 ROTATION_COLUMNS = ["security_token", "sample_time", "close", "benchmark_close", "ratio",
                     "momentum", "quadrant"]
@@ -29,11 +30,15 @@ def sample_partials(rows: DataFrame, as_of: str, days: int) -> DataFrame:
             .agg(F.max(F.struct("date_time", "ingested_at", "close")).alias("best")))
 
 
-def rotation_from_partials(partials: DataFrame, n: int) -> DataFrame:
-    closes = (partials.groupBy("is_benchmark", "security_token", "sample_time")
-              .agg(F.max("best").alias("best"))
-              .select("is_benchmark", "security_token", "sample_time",
-                      F.col("best.close").alias("close")))
+def fold_samples(partials: DataFrame) -> DataFrame:
+    """Sample partials merged per (side, token, sample time), still in partial form."""
+    return (partials.groupBy("is_benchmark", "security_token", "sample_time")
+            .agg(F.max("best").alias("best")))
+
+
+def rotation_from_partials(folded: DataFrame, n: int) -> DataFrame:
+    closes = folded.select("is_benchmark", "security_token", "sample_time",
+                           F.col("best.close").alias("close"))
     stocks = closes.filter(~F.col("is_benchmark")).drop("is_benchmark")
     bench = closes.filter(F.col("is_benchmark")).select("sample_time", "close")
     return rotation_on_grid(stocks, bench, "security_token", "sample_time", n=n)
@@ -41,7 +46,8 @@ def rotation_from_partials(partials: DataFrame, n: int) -> DataFrame:
 
 def start_rotation_intraday(stock_stream: DataFrame, index_stream: DataFrame, partial_store: str,
                             result_store: str, checkpoint: str, benchmark: int = 900001,
-                            as_of: str = "2026-11-13 15:30:00", days: int = 5, n: int = 10):
+                            as_of: str = "2026-11-13 15:30:00", days: int = 5, n: int = 10,
+                            compact_every: int = 10):
     cols = ["security_token", "date_time", "close", "ingested_at"]
     stream = (stock_stream.select(*cols).withColumn("is_benchmark", F.lit(False))
               .unionByName(index_stream.select(*cols)
@@ -52,7 +58,9 @@ def start_rotation_intraday(stock_stream: DataFrame, index_stream: DataFrame, pa
         spark = batch.sparkSession
         sample_partials(batch, as_of, days).write.mode("overwrite").parquet(
             f"{partial_store}/batch_id={batch_id}")
-        result = rotation_from_partials(spark.read.parquet(partial_store), n)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_partials(spark, partial_store, fold_samples)
+        result = rotation_from_partials(read_partials(spark, partial_store, fold_samples), n)
         stores.write_version(result.select(*ROTATION_COLUMNS), result_store)
 
     return run_to_end(stream.writeStream.foreachBatch(write_batch), checkpoint)

@@ -79,3 +79,19 @@ def test_first_arrivals_matches_brute_force(spark):
     assert_same_rows([tuple(r) for r in got.collect()],
                      [(1, T0, T0 + dt.timedelta(minutes=2), 9.0),
                       (1, T0 + dt.timedelta(minutes=5), T0 + dt.timedelta(minutes=1), 4.0)])
+
+
+def test_bars_compaction_keeps_the_answer(spark):
+    base = tempfile.mkdtemp(prefix="compact-")
+    src, store, ckpt = (os.path.join(base, x) for x in ("src", "store", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for i in range(5):
+        add_file(spark, src, [bar(1, 5 * i, 10.0 + i, 5 * i + 1), bar(2, 0, 1.0 + i, 30 + i)])
+    bars.start_bars_5min(bar_stream(spark, src, schema, 1), store, ckpt, compact_every=2)
+    before = sorted(tuple(r) for r in bars.read_bars_5min(spark, store).collect())
+    assert bars.compact_bars_5min(spark, store) == 4
+    add_file(spark, src, [bar(1, 0, 99.0, 900, second=59)])                  # late row after compaction
+    bars.start_bars_5min(bar_stream(spark, src, schema, 1), store, ckpt, compact_every=2)
+    after = sorted(tuple(r) for r in bars.read_bars_5min(spark, store).collect())
+    assert (2, T0, 5.0, 5) in before and (1, T0, 99.0, 2) in after
+    assert len(after) == len(before)
