@@ -4,8 +4,8 @@ A wide ``time x symbol`` matrix forces a fill window with no partition key,
 so the whole matrix would go through one task. These operators keep the
 long form ``(key, time, value)``, partitioned by key, and build the grid by
 exploding a bounded list of times (the distinct times of a lookback window)
-onto each key and looking each time up in the key's own values - no join,
-no all-pairs product of two large sides.
+onto each key and stacking the key's own values onto those rows - no join
+of two large sides, no all-pairs product, linear work per key.
 """
 
 from __future__ import annotations
@@ -39,17 +39,27 @@ def forward_fill(df: DataFrame, key: str, order: str, col: str, out: str | None
     return df.withColumn(out, filled)
 
 
-def grid_by_key(values: DataFrame, key: str, time_col: str, axis, value: str = "close") -> DataFrame:
+def grid_by_key(values: DataFrame, key, time_col: str, axis, value: str = "close") -> DataFrame:
     """Every key of ``values`` on every time of ``axis``, with the key's value or null.
 
-    Each key's values are gathered into one map (bounded by the lookback
-    window, one entry per time), then the axis is exploded and looked up in
-    it. Grid, fill and any later window per key share this one shuffle by key.
+    ``key`` is a column name or a list of them. ``axis`` is either an array
+    column (the same times for every key) or a DataFrame of (key columns...,
+    times array) giving each key its own times. Grid rows and value rows are
+    stacked and reduced per (key, time), which costs linear work per key;
+    with both sides partitioned by key, grid, fill and later windows per key
+    share one shuffle. Every time of ``values`` must lie on its key's axis.
     """
-    per_key = values.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct(time_col, value))).alias("_values"))
-    return (per_key.select(key, "_values", F.explode(axis).alias(time_col))
-            .select(key, time_col, F.element_at("_values", F.col(time_col)).alias(value)))
+    keys = [key] if isinstance(key, str) else list(key)
+    vals = values.select(*keys, time_col, value).repartition(*keys)
+    members = vals.select(*keys).distinct()
+    if isinstance(axis, DataFrame):
+        grid = members.join(axis, [c for c in axis.columns if c in keys]).select(
+            *keys, F.explode(axis.columns[-1]).alias(time_col))
+    else:
+        grid = members.select(*keys, F.explode(axis).alias(time_col))
+    empty = grid.withColumn(value, F.lit(None).cast(vals.schema[value].dataType))
+    return (empty.unionByName(vals).groupBy(*keys, time_col)
+            .agg(F.max(value).alias(value)))
 
 
 def filled_grid(closes: DataFrame, key: str, time_col: str, value: str = "close",

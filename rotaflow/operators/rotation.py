@@ -98,20 +98,16 @@ def rotation_by_group(closes: DataFrame, bench: DataFrame, group: list[str], key
     ``closes``: group, key, time, close. ``bench``: group, time, close. Each
     group gets its own time axis (times where any of its securities or its
     benchmark has a close): one sorted array per group, bounded by the
-    group's lookback window. Each (group, key) gathers its closes into a map
-    and looks up every axis time in it, so the grid, fill and rolling
-    windows share one shuffle by (group, key); no join pairs rows across
+    group's lookback window. Grid rows of each (group, key) are stacked with
+    its closes and reduced per time, so the grid, fill and rolling windows
+    share the partitioning by (group, key); no join pairs rows across
     groups or keys.
     """
     times = closes.select(*group, time_col).unionByName(bench.select(*group, time_col))
     axes = times.groupBy(*group).agg(F.sort_array(F.collect_set(time_col)).alias("_axis"))
 
     def on_axis(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-        per_key = values.groupBy(*keys).agg(
-            F.map_from_entries(F.collect_list(F.struct(time_col, value))).alias("_values"))
-        return (per_key.join(axes, group)
-                .select(*keys, "_values", F.explode("_axis").alias(time_col))
-                .select(*keys, time_col, F.element_at("_values", F.col(time_col)).alias(value)))
+        return grid_by_key(values, keys, time_col, axes, value)
 
     stocks = on_axis(closes.select(*group, key, time_col, "close"), [*group, key], "close")
     w_key = Window.partitionBy(*group, key).orderBy(time_col)
