@@ -200,3 +200,76 @@ ROTATION_WEEKLY_SQL = _resampled_sql("strftime(day, '%Y-%W')", "week_start", 141
 ROTATION_MONTHLY_SQL = _resampled_sql("strftime(day, '%Y-%m')", "month_start", 1)
 
 
+
+
+def sector_rotation(spark: SparkSession, root: str, benchmark: str = DEFAULT_BENCHMARK_CODE,
+                    as_of: str = DAILY_AS_OF, days: int = 365, n: int = 10) -> DataFrame:
+    """Rotation of every other index (the sectors) against the broad benchmark, per day.
+
+    Shows which sectors lead or lag the market; the same plan as the stock
+    rotation with index closes on the security side.
+    """
+    t = Tables(spark, root)
+    scan = raw_window_superset("date_time", as_of, days)
+    closes = (daily_closes(t("index_bars_1d", "security_code", "date_time", "close").filter(scan))
+              .filter(_in_window("day", as_of, days)))
+    sectors = closes.filter(F.col("security_code") != benchmark)
+    bench = closes.filter(F.col("security_code") == benchmark).select("day", "close")
+    return rotation_on_grid(sectors, bench, "security_code", "day", n=n)
+
+
+SECTOR_ROTATION_SQL = ("WITH " + """
+ic AS (SELECT security_code, CAST(date_time + INTERVAL 330 MINUTE AS DATE) AS day,
+         first(close ORDER BY date_time DESC, close DESC) AS close
+       FROM index_bars_1d WHERE close IS NOT NULL AND close <> 0 GROUP BY 1, 2),
+iw AS (SELECT * FROM ic WHERE CAST(day AS TIMESTAMP) > TIMESTAMP '2026-11-14' - INTERVAL 365 DAY
+         AND CAST(day AS TIMESTAMP) <= TIMESTAMP '2026-11-14'),
+sw AS (SELECT * FROM iw WHERE security_code <> '999901'),
+bw AS (SELECT day, close FROM iw WHERE security_code = '999901'),
+""" + _rotation_tail_sql("security_code", "day"))
+
+
+def hourly_rotation(spark: SparkSession, root: str, benchmark: int = DEFAULT_BENCHMARK_TOKEN,
+                    as_of: str = INTRADAY_AS_OF, days: int = 30, n: int = 10) -> DataFrame:
+    """Rotation of every stock token on hourly bars built from the 5-minute samples.
+
+    An hour's bar closes at its last usable 5-minute sample (latest time,
+    then latest arrival, then larger close); hours are stamped with their
+    start. Suits hour timeframes, where 5-minute points are too fine.
+    """
+    t = Tables(spark, root)
+    cols = ["security_token", "date_time", "close", "ingested_at"]
+
+    def hourly(df: DataFrame) -> DataFrame:
+        df = df.filter(raw_window_superset("date_time", as_of, days)
+                       & on_five_minute_mark("date_time") & usable_close("close"))
+        df = df.withColumn("hour", F.date_trunc("hour", "date_time").cast("timestamp_ntz"))
+        df = df.filter(_in_window("hour", as_of, days))
+        return latest_row(df, ["security_token", "hour"], ["date_time", "ingested_at", "close"],
+                          ["close"])
+
+    stocks = hourly(t("equity_bars_1min", *cols))
+    bench = hourly(t("index_bars_1min", *cols).filter(F.col("security_token") == benchmark))
+    return rotation_on_grid(stocks, bench.select("hour", "close"), "security_token", "hour", n=n)
+
+
+HOURLY_ROTATION_SQL = """
+WITH s AS (
+  SELECT security_token, date_trunc('hour', date_time) AS hour,
+         first(close ORDER BY date_time DESC, ingested_at DESC, close DESC) AS close
+  FROM equity_bars_1min
+  WHERE minute(date_time) % 5 = 0 AND close IS NOT NULL AND close <> 0
+    AND date_trunc('hour', date_time) > TIMESTAMP '2026-11-13 15:30:00' - INTERVAL 30 DAY
+    AND date_trunc('hour', date_time) <= TIMESTAMP '2026-11-13 15:30:00'
+  GROUP BY 1, 2),
+sw AS (SELECT * FROM s),
+bw AS (
+  SELECT date_trunc('hour', date_time) AS hour,
+         first(close ORDER BY date_time DESC, ingested_at DESC, close DESC) AS close
+  FROM index_bars_1min
+  WHERE security_token = 900001 AND minute(date_time) % 5 = 0 AND close IS NOT NULL
+    AND close <> 0
+    AND date_trunc('hour', date_time) > TIMESTAMP '2026-11-13 15:30:00' - INTERVAL 30 DAY
+    AND date_trunc('hour', date_time) <= TIMESTAMP '2026-11-13 15:30:00'
+  GROUP BY 1),
+""" + _rotation_tail_sql("security_token", "hour")
