@@ -110,7 +110,8 @@ def wide_matrix_export(spark: SparkSession, root: str, index_code: str = "999901
     Fails when the matrix has no dates or the index has no close in the
     window, and when any line has a different number of fields.
     """
-    lines = matrix_lines(spark, root, index_code, as_of, days)
+    # Checked, written and returned: computed once, kept in the checkpoint folder.
+    lines = matrix_lines(spark, root, index_code, as_of, days).checkpoint()
     check = lines.agg(F.count(F.lit(1)).alias("n"),
                       F.min(F.size(F.split("line", ",", -1))).alias("lo"),
                       F.max(F.size(F.split("line", ",", -1))).alias("hi"),
