@@ -26,25 +26,34 @@ from rotaflow.operators.grid import forward_fill, grid_by_key, time_axis
 MIN_DEVIATION = 1e-9
 
 
+def _lags(x: str, w, n: int, out: str) -> list:
+    """The current value of ``x`` and its n-1 predecessors on window spec ``w``."""
+    return [(F.col(x) if i == 0 else F.lag(x, i).over(w)).alias(f"_{out}_{i}") for i in range(n)]
+
+
+def _zscore(x: str, n: int, out: str):
+    """100 + (x - mean) / sample sd of the lag columns made by ``_lags``.
+
+    A two-pass deviation over the n values, so a constant run stays below
+    the 1e-9 floor. Null when any of the n values is missing.
+    """
+    vals = [F.col(f"_{out}_{i}") for i in range(n)]
+    mean = sum(vals[1:], vals[0]) / n
+    sd = F.sqrt(sum(((v - mean) * (v - mean) for v in vals[1:]),
+                    (vals[0] - mean) * (vals[0] - mean)) / (n - 1))
+    return F.when(sd > MIN_DEVIATION, F.lit(100.0) + (F.col(x) - mean) / sd)
+
+
 def _normalised(df: DataFrame, x: str, w, n: int, out: str) -> DataFrame:
     """Add ``out`` = 100 + (x - mean) / sample sd over the current and n-1 earlier rows.
 
     The n values are read with ``lag`` (constant work per row, all on one
-    window spec) and the mean and deviation are plain arithmetic on them:
-    a two-pass deviation, so a constant run stays below the 1e-9 floor.
+    window spec) and the mean and deviation are plain arithmetic on them.
     Null when any of the n values is missing or fewer than n rows exist.
     """
-    names = [f"_{out}_{i}" for i in range(n)]
-    step = df.select("*", *[(F.col(x) if i == 0 else F.lag(x, i).over(w)).alias(c)
-                            for i, c in enumerate(names)])
-    mean = sum((F.col(c) for c in names), F.lit(0.0)) / n
-    step = step.withColumn(f"_{out}_mean", mean)
-    m = F.col(f"_{out}_mean")
-    sd = F.sqrt(sum(((F.col(c) - m) * (F.col(c) - m) for c in names), F.lit(0.0)) / (n - 1))
-    step = step.withColumn(f"_{out}_sd", sd)
-    value = F.when(F.col(f"_{out}_sd") > MIN_DEVIATION,
-                   F.lit(100.0) + (F.col(x) - m) / F.col(f"_{out}_sd"))
-    return step.withColumn(out, value).drop(*names, f"_{out}_mean", f"_{out}_sd")
+    keep = df.columns
+    with_lags = df.select("*", *_lags(x, w, n, out))
+    return with_lags.select(*keep, _zscore(x, n, out).alias(out))
 
 
 def quadrant(ratio: Column, momentum: Column) -> Column:

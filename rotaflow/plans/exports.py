@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rotaflow.functions.text import quick_slug
 from rotaflow.functions.times import days_before, raw_window_superset, to_local_time, ts_lit
 from rotaflow.operators.bars import daily_closes
 from rotaflow.operators.grid import forward_fill
