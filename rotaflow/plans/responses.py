@@ -199,3 +199,30 @@ p AS (SELECT security_code, day, quadrant,
 SELECT security_code, day, from_quadrant, quadrant AS to_quadrant FROM p
 WHERE from_quadrant IS NOT NULL AND from_quadrant <> quadrant
 """)
+
+
+def rotation_tails(spark: SparkSession, root: str, benchmark: str = DEFAULT_BENCHMARK_CODE,
+                   length: int = 10) -> DataFrame:
+    """The last ``length`` complete points of every stock, oldest first: a chart's tails.
+
+    Points are numbered from the newest per stock with a window and only the
+    tail rows are collected, so each list holds at most ``length`` points.
+    """
+    pts = complete_points(rotation_daily(spark, root, benchmark))
+    newest_first = Window.partitionBy("security_code").orderBy(F.col("day").desc())
+    tail = pts.withColumn("_age", F.row_number().over(newest_first)).filter(F.col("_age") <= length)
+    point = F.struct("day", "ratio", "momentum", "quadrant")
+    return (tail.groupBy("security_code")
+            .agg(F.sort_array(F.collect_list(point)).alias("tail"))
+            .select("security_code", "tail", F.size("tail").alias("points")))
+
+
+ROTATION_TAILS_SQL = _with_rotation(""",
+p AS (SELECT * FROM rot WHERE ratio IS NOT NULL AND momentum IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY security_code ORDER BY day DESC) <= 10)
+SELECT security_code,
+       list({'day': day, 'ratio': ratio, 'momentum': momentum, 'quadrant': quadrant} ORDER BY day)
+         AS tail,
+       CAST(count(*) AS INT) AS points
+FROM p GROUP BY security_code
+""")
