@@ -47,9 +47,9 @@ def write_trails_document(trails: DataFrame, series: DataFrame, path: str) -> No
     ``trails``: security_code, data (array of text points); ``series``: one row
     of benchmark and indexdata. The document is one JSON object in one file.
     """
-    lists = trails.agg(F.sort_array(F.collect_list(F.struct(
-        F.col("security_code").alias("symbol"), F.col("data")))).alias("datalists"))
-    doc = series.select("benchmark", "indexdata").join(lists, how="inner")
+    lists = trails.select(F.sort_array(F.collect_list(F.struct(
+        F.col("security_code").alias("symbol"), F.col("data"))))).scalar()
+    doc = series.select("benchmark", "indexdata", lists.alias("datalists"))
     doc.coalesce(1).write.mode("errorifexists").json(path)
 
 
