@@ -53,7 +53,9 @@ def grid_by_key(values: DataFrame, key, time_col: str, axis, value: str = "close
     vals = values.select(*keys, time_col, value).repartition(*keys)
     members = vals.select(*keys).distinct()
     if isinstance(axis, DataFrame):
-        grid = members.join(axis, [c for c in axis.columns if c in keys]).select(
+        # One row per group (its times bounded by the group's lookback window):
+        # broadcast so the members keep their partitioning by key.
+        grid = members.join(F.broadcast(axis), [c for c in axis.columns if c in keys]).select(
             *keys, F.explode(axis.columns[-1]).alias(time_col))
     else:
         grid = members.select(*keys, F.explode(axis).alias(time_col))

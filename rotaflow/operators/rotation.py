@@ -126,7 +126,10 @@ def rotation_by_group(closes: DataFrame, bench: DataFrame, group: list[str], key
     w_group = Window.partitionBy(*group).orderBy(time_col)
     bgrid = bgrid.select(*group, time_col, F.last("_b", ignorenulls=True).over(
         w_group.rowsBetween(Window.unboundedPreceding, 0)).alias("benchmark_close"))
-    joined = stocks.join(bgrid, [*group, time_col], "left")
+    # The benchmark grid has one row per group and axis time: its size is set by
+    # the number of groups and their lookback windows, not by the securities or
+    # bars, so it is broadcast and the security grid keeps its partitioning.
+    joined = stocks.join(F.broadcast(bgrid), [*group, time_col], "left")
     w = Window.partitionBy(*group, key).orderBy(time_col)
     step = joined.withColumn("_rs", F.lit(100.0) * F.try_divide(F.col("close"),
                                                                 F.col("benchmark_close")))
