@@ -120,3 +120,9 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
             dt.datetime(2026, 3, 8, 2, 30), None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_cli_knows_the_jobs():
+    from rotaflow.cli import available_jobs
+    jobs = available_jobs()
+    assert {"rotation_daily", "top_movers", "intraday_backfill", "rotation_request_batch"} <= set(jobs)
