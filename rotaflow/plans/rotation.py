@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from rotaflow.functions.times import (days_before, on_five_minute_mark, raw_window_superset,
                                       ts_lit, usable_close)
 from rotaflow.operators.bars import daily_closes, latest_row
-from rotaflow.operators.rotation import rotation_on_grid
+from rotaflow.operators.rotation import rotation_by_group, rotation_on_grid
 from rotaflow.plans.daily import PERIODS, _period_cols
 from rotaflow.sources.tables import Tables
 
@@ -134,14 +134,14 @@ FROM q
 """
 
 
-def _daily_closes_sql(days: int, as_of: str = '2026-11-14') -> str:
+def _daily_closes_sql(days: int, as_of: str = '2026-11-14', benchmark: str = '999901') -> str:
     return f"""
 sc AS (SELECT security_code, CAST(date_time + INTERVAL 330 MINUTE AS DATE) AS day,
          first(close ORDER BY date_time DESC, close DESC) AS close
        FROM equity_bars_1d WHERE close IS NOT NULL AND close <> 0 GROUP BY 1, 2),
 bc AS (SELECT CAST(date_time + INTERVAL 330 MINUTE AS DATE) AS day,
          first(close ORDER BY date_time DESC, close DESC) AS close
-       FROM index_bars_1d WHERE security_code = '999901' AND close IS NOT NULL AND close <> 0
+       FROM index_bars_1d WHERE security_code = '{benchmark}' AND close IS NOT NULL AND close <> 0
        GROUP BY 1),
 sd AS (SELECT * FROM sc WHERE CAST(day AS TIMESTAMP) > TIMESTAMP '{as_of}' - INTERVAL {days} DAY
          AND CAST(day AS TIMESTAMP) <= TIMESTAMP '{as_of}'),
@@ -150,9 +150,9 @@ bd AS (SELECT * FROM bc WHERE CAST(day AS TIMESTAMP) > TIMESTAMP '{as_of}' - INT
 """
 
 
-def daily_rotation_sql(as_of: str = "2026-11-14", days: int = 365) -> str:
-    """SQL of the daily rotation against benchmark '999901' for a window."""
-    return ("WITH " + _daily_closes_sql(days, as_of)
+def daily_rotation_sql(as_of: str = "2026-11-14", days: int = 365, benchmark: str = "999901") -> str:
+    """SQL of the daily rotation against one benchmark for a window."""
+    return ("WITH " + _daily_closes_sql(days, as_of, benchmark)
             + "sw AS (SELECT * FROM sd), bw AS (SELECT * FROM bd),"
             + _rotation_tail_sql("security_code", "day"))
 
@@ -273,3 +273,37 @@ bw AS (
     AND date_trunc('hour', date_time) <= TIMESTAMP '2026-11-13 15:30:00'
   GROUP BY 1),
 """ + _rotation_tail_sql("security_token", "hour")
+
+
+# The broad benchmark indices compared side by side.
+BROAD_BENCHMARKS = ["999901", "999902", "999903"]
+
+
+def benchmark_switch(spark: SparkSession, root: str, benchmarks: list[str] | None = None,
+                     as_of: str = DAILY_AS_OF, days: int = 365, n: int = 10) -> DataFrame:
+    """Every stock's daily rotation against each broad benchmark, side by side.
+
+    Shows how the choice of benchmark moves a stock's quadrant. Each
+    benchmark is a group of its own (its own time grid, as in
+    rotation_daily); every stock close is repeated once per benchmark, a
+    fan-out fixed by the benchmark list.
+    """
+    codes = list(benchmarks or BROAD_BENCHMARKS)
+    t = Tables(spark, root)
+    scan = raw_window_superset("date_time", as_of, days)
+    stocks = (daily_closes(t("equity_bars_1d", "security_code", "date_time", "close").filter(scan))
+              .filter(_in_window("day", as_of, days)))
+    bench = (daily_closes(t("index_bars_1d", "security_code", "date_time", "close")
+                          .filter(F.col("security_code").isin(codes) & scan))
+             .filter(_in_window("day", as_of, days))
+             .select(F.col("security_code").alias("benchmark"), "day", "close"))
+    per_benchmark = stocks.select("*", F.explode(F.array(*[F.lit(c) for c in codes]))
+                                  .alias("benchmark"))
+    rot = rotation_by_group(per_benchmark, bench, ["benchmark"], "security_code", "day", n=n)
+    return rot.select("benchmark", "security_code", "day", "close", "benchmark_close", "ratio",
+                      "momentum", "quadrant")
+
+
+BENCHMARK_SWITCH_SQL = " UNION ALL ".join(
+    f"SELECT '{b}' AS benchmark, * FROM ({daily_rotation_sql(benchmark=b)})"
+    for b in BROAD_BENCHMARKS)
