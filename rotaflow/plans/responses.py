@@ -226,3 +226,29 @@ SELECT security_code,
        CAST(count(*) AS INT) AS points
 FROM p GROUP BY security_code
 """)
+
+
+def rotation_dispersion(spark: SparkSession, root: str,
+                        benchmark: str = DEFAULT_BENCHMARK_CODE) -> DataFrame:
+    """Market breadth per day: spread of the stocks' ratios and how many sit in each quadrant.
+
+    A plain aggregate per day over the complete points (combined map-side),
+    so no day's stocks are gathered into one list.
+    """
+    pts = complete_points(rotation_daily(spark, root, benchmark))
+    count_of = lambda q: F.count_if(F.col("quadrant") == q).alias(q)
+    return pts.groupBy("day").agg(
+        F.count(F.lit(1)).alias("stocks"), F.avg("ratio").alias("mean_ratio"),
+        F.stddev_samp("ratio").alias("ratio_sd"), F.avg("momentum").alias("mean_momentum"),
+        count_of("leading"), count_of("weakening"), count_of("lagging"), count_of("improving"))
+
+
+ROTATION_DISPERSION_SQL = _with_rotation("""
+SELECT day, count(*) AS stocks, avg(ratio) AS mean_ratio, stddev_samp(ratio) AS ratio_sd,
+       avg(momentum) AS mean_momentum,
+       count(*) FILTER (WHERE quadrant = 'leading') AS leading,
+       count(*) FILTER (WHERE quadrant = 'weakening') AS weakening,
+       count(*) FILTER (WHERE quadrant = 'lagging') AS lagging,
+       count(*) FILTER (WHERE quadrant = 'improving') AS improving
+FROM rot WHERE ratio IS NOT NULL AND momentum IS NOT NULL GROUP BY day
+""")
