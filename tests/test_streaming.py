@@ -95,3 +95,37 @@ def test_bars_compaction_keeps_the_answer(spark):
     after = sorted(tuple(r) for r in bars.read_bars_5min(spark, store).collect())
     assert (2, T0, 5.0, 5) in before and (1, T0, 99.0, 2) in after
     assert len(after) == len(before)
+
+
+def test_intraday_sync_restart_stores_each_sample_once_and_moves_the_mark(spark):
+    from rotaflow.sources import stores
+    from rotaflow.streaming import sync
+    base = tempfile.mkdtemp(prefix="sync-")
+    stock_src, index_src, store, marks, ckpt = (os.path.join(base, x) for x in
+                                                 ("stocks", "indices", "store", "marks", "ckpt"))
+    index_schema = "security_token long, date_time timestamp_ntz, close double, ingested_at timestamp_ntz"
+    stock_listing = spark.createDataFrame([(1, "500001", "T1", "S1"), (2, "500002", None, "S2")],
+                                          "security_token long, security_code string, ticker string, symbol string")
+    index_listing = spark.createDataFrame([(9, "999901", "IX", "IDX")],
+                                          "security_token long, security_code string, ticker string, symbol string")
+    add_file(spark, stock_src, [bar(1, 0, 10.0, 1), bar(1, 3, 11.0, 4), bar(3, 5, 7.0, 6),
+                                bar(2, 5, 0.0, 6)])              # off-mark, unlisted, zero close
+    spark.createDataFrame([(9, T0, 100.0, T0)], index_schema).write.parquet(index_src)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    ischema = spark.createDataFrame([], index_schema).schema
+
+    def run():
+        sync.start_intraday_sync(bar_stream(spark, stock_src, schema, 1),
+                                 bar_stream(spark, index_src, ischema, 1),
+                                 stock_listing, index_listing, store, marks, ckpt)
+
+    run()
+    add_file(spark, stock_src, [bar(1, 0, 12.0, 40), bar(2, 10, 5.0, 11), bar(1, 5, 9.0, 300)])
+    run()                                                        # restart: a re-send and a late row
+    run()
+    rows = sorted((r.security_token, r.created_at, r.current_price)
+                  for r in sync.read_intraday_store(spark, store).collect())
+    assert rows == [(1, T0, 10.0), (1, T0 + dt.timedelta(minutes=5), 9.0),
+                    (2, T0 + dt.timedelta(minutes=10), 5.0), (9, T0, 100.0)]
+    mark, _ = stores.mark_of(stores.read_marks(spark, marks), "stock_prices")
+    assert mark == T0 + dt.timedelta(minutes=10)
