@@ -30,15 +30,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes other than ASCII white space begins and ends."""
+    inside = np.concatenate([[False], ~_SPACE[np.frombuffer(text, np.uint8)], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 def _block_hashes(block: bytes) -> np.ndarray:
     letters = np.frombuffer(block, np.uint8)
     up, down = _UP, _DOWN
     if len(letters) > _BLOCK:  # a single word longer than a block
         up = _powers(_BASE, len(letters) + 1)
         down = _powers(pow(_BASE, -1, 1 << 64), len(letters) + 1)
-    inside = np.concatenate([[False], ~_SPACE[letters], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = word_spans(block)
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum(_LETTERS[letters] * up[:len(letters)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
