@@ -147,7 +147,8 @@ def mix_sources(documents: DataFrame, source: str = "source", text: str = "text"
     fraction = F.col("hash") / F.lit(2.0 ** 64) + 0.5
     return placed.where(blocks > 0).withColumn(
         "block", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int")))).select(
-        "row.*", "block", ((F.col("block") + fraction) / F.col("repeats")).alias("position"))
+        "row.*", "block",
+        F.least(F.lit(1.0), (F.col("block") + fraction) / F.col("repeats")).alias("position"))
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
