@@ -99,7 +99,7 @@ def session_refresh_at(c, every_minutes: int = 10) -> Column:
     day = F.to_date(t)
     anchor = lambda d: F.timestamp_add("SECOND", F.lit(9 * 3600 + 21 * 60 + 59),
                                        d.cast("timestamp_ntz"))
-    clock = F.date_format(t, "HH:mm:ss")
+    clock = F.date_format(t, "HH:mm:ss.SSSSSS")
     dow = F.dayofweek(t)  # 1 = Sunday, 7 = Saturday
     minute_start = F.date_trunc("minute", t)
     step = (F.lit(n) - F.minute(t) % n) % n
@@ -108,7 +108,7 @@ def session_refresh_at(c, every_minutes: int = 10) -> Column:
     return (F.when(dow == 7, anchor(F.date_add(day, 2)))
             .when(dow == 1, anchor(F.date_add(day, 1)))
             .when(clock < F.lit(SESSION_OPEN), anchor(day))
-            .when(clock > F.lit(SESSION_CLOSE), anchor(F.date_add(day, 1)))
+            .when(clock > F.lit(f"{SESSION_CLOSE}.000000"), anchor(F.date_add(day, 1)))
             .otherwise(in_session)).cast("timestamp_ntz")
 
 

@@ -47,9 +47,10 @@ def metadata_header(spark: SparkSession, root: str, index_code: str = "999901",
               .unionByName(spark.range(1).select(own_symbol.alias("symbol"), F.lit(0).alias("position"))
                            .filter(F.col("symbol").isNotNull())))
     names = t("stock_listing", "symbol", "company_name").groupBy("symbol").agg(
-        F.max("company_name").alias("sname"))
+        F.max("company_name").alias("sname"), F.lit(True).alias("listed"))
     rows = stocks.join(names, "symbol", "left").withColumn("iname", index_name)
-    name = F.coalesce("sname", "iname")
+    # A listed stock without a name has none; only symbols without a listing show the index's.
+    name = F.when(F.col("listed"), F.col("sname")).otherwise(F.col("iname"))
     fields = F.array(
         F.struct(F.lit("Ticker").alias("field"), F.col("symbol").alias("value")),
         F.struct(F.lit("Name").alias("field"), name.alias("value")),
@@ -180,8 +181,8 @@ m AS (SELECT DISTINCT unnest(stocks) AS symbol FROM i),
 s AS (SELECT symbol, CAST(row_number() OVER (ORDER BY symbol) AS INT) AS position FROM m
       WHERE symbol IS NOT NULL
       UNION ALL SELECT min(symbol), 0 FROM i),
-n AS (SELECT symbol, max(company_name) AS sname FROM stock_listing GROUP BY 1),
-r AS (SELECT s.position, s.symbol, coalesce(n.sname, (SELECT max(company_name) FROM i)) AS nm
+n AS (SELECT symbol, max(company_name) AS sname, true AS listed FROM stock_listing GROUP BY 1),
+r AS (SELECT s.position, s.symbol, CASE WHEN listed THEN n.sname ELSE (SELECT max(company_name) FROM i) END AS nm
       FROM s LEFT JOIN n USING (symbol))
 SELECT position, symbol, 'Ticker' AS field, symbol AS value FROM r
 UNION ALL SELECT position, symbol, 'Name', nm FROM r

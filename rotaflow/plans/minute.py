@@ -246,15 +246,20 @@ def insert_if_absent(spark: SparkSession, root: str,
     it, so the two overlap. Batch rows whose (token, time) is already stored
     are skipped; the rest are appended as they are.
     """
-    from rotaflow.operators.loads import append_absent
+    from rotaflow.operators.loads import absent_rows
+    from rotaflow.session import scratch_path
+    from rotaflow.sources import stores
     samples = five_minute_samples(Tables(spark, root)(
         "equity_bars_1min", "security_token", "date_time", "close", "ingested_at"))
     c = ts_lit(cutoff)
-    store = samples.filter(F.col("date_time") < c)
+    store = scratch_path(spark, "samples")
+    stores.write_version(samples.filter(F.col("date_time") < c), store)
     since = days_before(c, 1)
     batch = samples.filter(F.col("date_time") >= since)
-    return append_absent(store, batch, ["security_token", "date_time"],
-                         scope=F.col("date_time") >= since)
+    new = absent_rows(batch, stores.read_store(spark, store), ["security_token", "date_time"],
+                      scope=F.col("date_time") >= since)
+    stores.append_to_current(new, store)
+    return stores.read_store(spark, store).select(*samples.columns)
 
 
 INSERT_IF_ABSENT_SQL = """

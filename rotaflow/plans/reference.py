@@ -127,10 +127,13 @@ def market_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_index_names(spark: SparkSession, root: str) -> DataFrame:
-    """Companies table plus every index name that is not already a company name."""
+    """Companies table plus every index name that is not already a company name.
+
+    Written as table ``companies`` with its watermark; returned as read back.
+    """
     t = Tables(spark, root)
-    return append_missing_names(t("company_master", "company_name"),
-                                t("index_listing", "company_name"))
+    return _published(spark, append_missing_names(
+        t("company_master", "company_name"), t("index_listing", "company_name")), "companies")
 
 
 APPEND_INDEX_NAMES_SQL = """
@@ -142,9 +145,9 @@ WHERE company_name NOT IN (SELECT company_name FROM company_master WHERE company
 
 
 def company_slugs(spark: SparkSession, root: str) -> DataFrame:
-    """Web slug of every company name."""
+    """Web slug of every company name, rebuilt as a column of table ``company_slugs``."""
     c = Tables(spark, root)("company_master", "company_code", "company_name")
-    return c.select("company_code", "company_name", slugify("company_name").alias("slug"))
+    return _published(spark, c.withColumn("slug", slugify("company_name")), "company_slugs")
 
 
 COMPANY_SLUGS_SQL = r"""

@@ -38,19 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their stores, stream checkpoints and lineage cuts below it,
-    so every executor sees the same files. The setting is read from the
-    session; a job never invents a machine-local fallback.
+    so every executor sees the same files. Where the setting is missing, a
+    folder in the session's warehouse takes its place, which is shared too.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder that all "
-            "executors share before running jobs that write stores")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(
+            spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

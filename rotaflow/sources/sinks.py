@@ -19,7 +19,9 @@ def write_ranked_tsv(df: DataFrame, path: str, order_col: str, columns: list[str
     order, hold the rows in rank order.
     """
     (df.orderBy(order_col).select(*columns).write.mode("errorifexists")
-     .option("sep", "\t").option("header", False).csv(path))
+     .option("sep", "\t").option("header", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_per_key(df: DataFrame, path: str, key: str) -> None:
@@ -28,8 +30,8 @@ def write_per_key(df: DataFrame, path: str, key: str) -> None:
 
 
 def write_document(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a single JSON-lines file."""
-    df.coalesce(1).write.mode("errorifexists").json(path)
+    """Write ``df`` as a single JSON-lines file; only the writing itself is one task."""
+    df.repartition(1).write.mode("errorifexists").json(path)
 
 
 TRAIL_DOCUMENT_SCHEMA = T.StructType([

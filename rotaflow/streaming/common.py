@@ -22,11 +22,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def staging_path(store: str) -> str:
-    """A fresh folder next to ``store`` for one batch's intermediate result."""
-    return f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
-
-
 def five_minute_window_start(c: str = "date_time"):
     """Start of the 5-minute tumbling window [start, start + 5 min) holding ``c``."""
     return F.timestamp_add("MINUTE", -(F.minute(c) % 5), F.date_trunc("minute", c)).cast(
@@ -49,19 +44,19 @@ def touched_days(batch: DataFrame, day_col: str = "day") -> list:
     return [r[0] for r in batch.select(day_col).distinct().collect()]
 
 
-def _complete_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers N of sub-folders ``<prefix>N`` of ``folder`` whose write completed."""
+def _complete_dirs(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Sub-folders ``<prefix>N-<id>`` of ``folder`` whose write completed, by their number N."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
+                out[int(name[len(prefix):].split("-")[0])] = f"{folder}/{name}"
     return out
 
 
@@ -69,7 +64,7 @@ def read_partials(spark: SparkSession, store: str, merge) -> DataFrame | None:
     """Merged view of a partial store: latest compacted version plus later batch partials.
 
     Partials live in ``<store>/batch_id=N``; compactions in
-    ``<store>_compacted/upto=N``. ``merge`` folds rows of either kind into
+    ``<store>_compacted/upto=N-<id>``. ``merge`` folds rows of either kind into
     the final rows. Returns None before the first batch.
     """
     compacted = _complete_dirs(spark, f"{store}_compacted", "upto=")
@@ -78,7 +73,7 @@ def read_partials(spark: SparkSession, store: str, merge) -> DataFrame | None:
     if path_exists(spark, store):
         parts = spark.read.parquet(store).filter(F.col("batch_id") > upto).drop("batch_id")
     if upto >= 0:
-        base = spark.read.parquet(f"{store}_compacted/upto={upto}")
+        base = spark.read.parquet(compacted[upto])
         parts = base if parts is None else base.unionByName(parts)
     return None if parts is None else merge(parts)
 
@@ -102,6 +97,7 @@ def compact_partials(spark: SparkSession, store: str, fold) -> int | None:
     rows = (spark.read.parquet(store)
             .filter((F.col("batch_id") > base) & (F.col("batch_id") <= upto)).drop("batch_id"))
     if base >= 0:
-        rows = spark.read.parquet(f"{store}_compacted/upto={base}").unionByName(rows)
-    fold(rows).write.parquet(f"{store}_compacted/upto={upto}")
+        rows = spark.read.parquet(done[base]).unionByName(rows)
+    # A name of its own for every attempt: what a stopped run left behind is never read.
+    fold(rows).write.parquet(f"{store}_compacted/upto={upto}-{uuid.uuid4().hex[:8]}")
     return upto

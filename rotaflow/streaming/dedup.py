@@ -32,7 +32,8 @@ def insert_new(batch: DataFrame, store: str, keys: list[str], day_expr) -> None:
         return
     new = batch
     if path_exists(spark, store):
-        stored = spark.read.parquet(store).filter(F.col("day").isin(days)).select(*keys)
+        # With the schema given, a folder that a stopped run left without files reads as empty.
+        stored = spark.read.schema(batch.schema).parquet(store).filter(F.col("day").isin(days)).select(*keys)
         new = batch.join(stored, keys, "left_anti")
     new.write.mode("append").partitionBy("day").parquet(store)
 
@@ -52,4 +53,5 @@ def read_store_rows(spark: SparkSession, store: str, columns: list[str], schema)
     """Stored rows, or an empty frame of ``schema`` (text or StructType) before the first batch."""
     if not path_exists(spark, store):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(store).select(*columns)
+    rows = spark.createDataFrame([], schema).withColumn("day", F.current_date())
+    return spark.read.schema(rows.schema).parquet(store).select(*columns)

@@ -1,10 +1,9 @@
 """End-of-day rows upserted from the 5-minute sample stream.
 
-Per micro-batch the latest sample per (token, day) is merged with the
-stored rows of the days the batch touches (later date_time wins; equal
-times take the larger close), staged, and the touched day partitions are
-overwritten from the stage. Merging by maximum is idempotent, so a re-run
-batch leaves the same store.
+Every micro-batch writes its latest sample per (token, day) to a folder of its
+own, and readers merge the folders (later date_time wins; equal times take the
+larger close). Merging by maximum is idempotent and no stored row is ever
+replaced, so a job can stop at any point and go on from its checkpoint.
 """
 
 from __future__ import annotations
@@ -12,49 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rotaflow.operators.bars import five_minute_samples
-from rotaflow.streaming.common import path_exists, run_to_end, staging_path, touched_days
+from rotaflow.streaming.common import compact_partials, read_partials, run_to_end
 
-EOD_STREAM_COLUMNS = ["security_token", "day", "created_at", "close_price"]
+EOD_STREAM_SCHEMA = ("security_token long, day date, created_at timestamp_ntz, "
+                     "close_price double")
 
 
 def latest_per_day(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("security_token", F.to_date("date_time").alias("day"))
-            .agg(F.max(F.struct(F.col("date_time").alias("created_at"),
-                                F.col("close").alias("close_price"))).alias("_b"))
+    return merge_days(rows.select("security_token", F.to_date("date_time").alias("day"),
+                                  F.col("date_time").alias("created_at"),
+                                  F.col("close").alias("close_price")))
+
+
+def merge_days(rows: DataFrame) -> DataFrame:
+    """The latest row of every token and day."""
+    return (rows.groupBy("security_token", "day")
+            .agg(F.max(F.struct("created_at", "close_price")).alias("_b"))
             .select("security_token", "day", "_b.created_at", "_b.close_price"))
 
 
-def upsert_days(batch_rows: DataFrame, store: str) -> None:
-    spark = batch_rows.sparkSession
-    days = touched_days(batch_rows)
-    if not days:
-        return
-    merged = batch_rows
-    if path_exists(spark, store):
-        merged = merged.unionByName(spark.read.parquet(store).filter(F.col("day").isin(days))
-                                    .select(*EOD_STREAM_COLUMNS))
-    merged = (merged.groupBy("security_token", "day")
-              .agg(F.max(F.struct("created_at", "close_price")).alias("_b"))
-              .select("security_token", "day", "_b.created_at", "_b.close_price"))
-    stage = staging_path(store)
-    merged.write.partitionBy("day").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store))
-
-
-def start_eod_upsert(stream: DataFrame, listing: DataFrame, store: str, checkpoint: str):
+def start_eod_upsert(stream: DataFrame, listing: DataFrame, store: str, checkpoint: str,
+                     compact_every: int = 10):
     """Upsert one end-of-day row per listed token and day from a minute-bar stream."""
     tokens = listing.select("security_token").distinct()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = five_minute_samples(batch).join(tokens, "security_token", "left_semi")
-        upsert_days(latest_per_day(rows), store)
+        latest_per_day(rows).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_partials(batch.sparkSession, store, merge_days)
 
     return run_to_end(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_eod_rows(spark: SparkSession, store: str) -> DataFrame:
-    if not path_exists(spark, store):
-        return spark.createDataFrame(
-            [], "security_token long, day date, created_at timestamp_ntz, close_price double")
-    return spark.read.parquet(store).select(*EOD_STREAM_COLUMNS)
+    merged = read_partials(spark, store, merge_days)
+    return spark.createDataFrame([], EOD_STREAM_SCHEMA) if merged is None else merged

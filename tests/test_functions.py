@@ -126,3 +126,9 @@ def test_cli_knows_the_jobs():
     from rotaflow.cli import available_jobs
     jobs = available_jobs()
     assert {"rotation_daily", "top_movers", "intraday_backfill", "rotation_request_batch"} <= set(jobs)
+
+
+def test_session_refresh_counts_fractions_after_the_close(spark):
+    after = dt.datetime(2026, 11, 12, 15, 30, 0, 500_000)
+    df = spark.createDataFrame([(after,)], "t timestamp_ntz")
+    assert df.select(times.session_refresh_at("t")).first()[0] == dt.datetime(2026, 11, 13, 9, 21, 59)
