@@ -150,7 +150,7 @@ def judge_quality(documents: DataFrame, text: str = "text",
 def good_documents(documents: DataFrame, text: str = "text",
                    rules: list[Rule] = RULES) -> DataFrame:
     """The documents that break no rule, with their columns unchanged."""
-    broken = broken_rules(text_counts(documents[f"`{text}`"]), rules)
+    broken = with_value(text_counts(documents[f"`{text}`"]), lambda x: broken_rules(x, rules))
     return documents.where(F.size(broken) == 0)
 
 
