@@ -19,6 +19,7 @@ def texts() -> list[str | None]:
             " ".join([*words(3, 40), *passage, *words(4, 30)]),
             "\n".join([" ".join(passage), *words(5, 70)]),
             " ".join([*words(6, 10), *passage[5:], "end"]),
+            " ".join([*words(8, 20), *passage, *words(9, 20)] * 3),
             None, "", " \t\n", "one", "one", "two words", "\x85\u3000é\x1c\u0301 😀",
             "same " * 120, " ".join(words(7, 30000)), " " * 3000 + "x", "\0nul in text"]
 
