@@ -77,25 +77,21 @@ def diff_results(first: DataFrame, second: DataFrame, key: str, time_col: str,
 
     status: 'missing' (first only), 'extra' (second only) or 'both'; point
     counts of each side; number of shared times whose ratio or momentum
-    differ after rounding to ``decimals``.
+    differ after rounding to ``decimals``. Each side has one row per security
+    and time, and is computed once.
     """
-    a = first.select(key, time_col, F.round("ratio", decimals).alias("ra"),
-                     F.round("momentum", decimals).alias("ma"))
-    b = second.select(key, time_col, F.round("ratio", decimals).alias("rb"),
-                      F.round("momentum", decimals).alias("mb"))
-    ca = a.groupBy(key).agg(F.count(F.lit(1)).alias("points_first"))
-    cb = b.groupBy(key).agg(F.count(F.lit(1)).alias("points_second"))
-    differ = (a.join(b, [key, time_col])
-              .filter(~F.col("ra").eqNullSafe(F.col("rb")) | ~F.col("ma").eqNullSafe(F.col("mb")))
-              .groupBy(key).agg(F.count(F.lit(1)).alias("differing")))
-    both = ca.join(cb, key, "full_outer")
-    status = (F.when(F.col("points_second").isNull(), "missing")
-              .when(F.col("points_first").isNull(), "extra").otherwise("both"))
-    return (both.join(differ, key, "left")
-            .select(key, status.alias("status"),
-                    F.coalesce("points_first", F.lit(0)).alias("points_first"),
-                    F.coalesce("points_second", F.lit(0)).alias("points_second"),
-                    F.coalesce("differing", F.lit(0)).alias("differing")))
+    def side(points: DataFrame, name: str) -> DataFrame:
+        return points.select(key, time_col, F.struct(
+            F.round("ratio", decimals), F.round("momentum", decimals)).alias(name))
+
+    matched = side(first, "a").join(side(second, "b"), [key, time_col], "full_outer")
+    counts = matched.groupBy(key).agg(
+        F.count("a").alias("points_first"), F.count("b").alias("points_second"),
+        F.count_if(F.col("a").isNotNull() & F.col("b").isNotNull()
+                   & (F.col("a") != F.col("b"))).alias("differing"))
+    status = (F.when(F.col("points_second") == 0, "missing")
+              .when(F.col("points_first") == 0, "extra").otherwise("both"))
+    return counts.select(key, status.alias("status"), "points_first", "points_second", "differing")
 
 
 def result_diff(spark: SparkSession, root: str, first_as_of: str = "2026-11-14 00:00:00",
