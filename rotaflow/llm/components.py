@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the integer columns ``a`` and ``b``. Every round points the neighbours of each
     node at the smallest of them, first the larger neighbours and then the smaller ones, until
-    only stars are left. That takes few rounds even for long chains, and each round aggregates
-    before it shuffles, so that a node with very many links does no harm.
+    only stars are left. That takes few rounds even for long chains. The smallest neighbours are
+    written out before they are joined, which lets Spark split the links of a node with very many.
     """
     checkpoint_root(links.sparkSession)
     stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"),
@@ -22,12 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        least = both.groupBy("a").agg(
+            F.least(F.min("b"), F.first("a")).alias("least")).checkpoint()
         larger = both.join(least, "a").where("b > a and b <> least").select(
             F.col("b").alias("a"), F.col("least").alias("b"))
         # The smallest node of a star keeps no row of its own as ``a``, so add links to it.
         larger = larger.union(least.where("least < a").select("a", "least")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        least = larger.groupBy("a").agg(F.min("b").alias("least")).checkpoint()
         smaller = larger.join(least, "a").where("b <> least").select(
             F.col("b").alias("a"), F.col("least").alias("b"))
         stars = smaller.union(least.select("a", "least")).distinct().checkpoint()

@@ -154,17 +154,21 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                                "bands array<long>").write.parquet(path)
     found = spark.read.parquet(path)
     same = ["n_shingles", "set_a", "set_b"]
+    # Written out before it is joined, as are bands and sizes: Spark then splits the other side
+    # where one text, band or group has a large part of all rows.
     classes = found.where("n_shingles > 0 and id is not null").groupBy(*same).agg(
-        F.min("id").alias("first"), F.max("id").alias("last"))
+        F.min("id").alias("first"), F.max("id").alias("last")).checkpoint()
     # Copies have equal bands, so one of them stands for all.
     banded = found.join(classes.select(F.col("first").alias("id"), *same), ["id", *same]).select(
         "id", "n_shingles", F.explode("bands").alias("band")).distinct()
-    bands = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    candidates = banded.join(bands.where("least < most"), "band").select(
+    bands = banded.groupBy("band").agg(
+        F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").checkpoint()
+    candidates = banded.join(bands, "band").select(
         F.col("id").alias("a"), F.col("least").alias("b"))
     groups = connected_components(candidates).withColumnRenamed("component", "group")
     sizes = groups.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node").groupBy(
-        "group").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts"))
+        "group").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts")
+                     ).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in consecutive_groups(batches, "task"):

@@ -117,10 +117,10 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
         F.min(F.struct("id", "version", "start", "windows")).alias("first")).checkpoint()
     whole = shared.join(first, ["anchor", "content"]).where("id > first.id").select(
         "id", "version", F.explode(F.sequence("start", F.expr("start + windows - 1"))).alias("at"))
-    mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
+    mixed = first.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     # That document can hold the same run more than once, and a part of each may be repeated.
-    pieces = shared.join(first.join(mixed, "anchor"), ["anchor", "content"]).where(
-        "id = first.id").groupBy("id", "version").agg(
+    holders = first.join(mixed, "anchor").select("anchor", "content", F.col("first.id").alias("id"))
+    pieces = shared.join(holders, ["anchor", "content", "id"]).groupBy("id", "version").agg(
         F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
 
     def windows(id: int, version: int, text: str, runs: list[dict]) -> tuple:
