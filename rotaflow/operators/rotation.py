@@ -106,36 +106,23 @@ def rotation_by_group(closes: DataFrame, bench: DataFrame, group: list[str], key
 
     ``closes``: group, key, time, close. ``bench``: group, time, close. Each
     group gets its own time axis (times where any of its securities or its
-    benchmark has a close): one sorted array per group, bounded by the
-    group's lookback window. Grid rows of each (group, key) are stacked with
-    its closes and reduced per time, so the grid, fill and rolling windows
-    share the partitioning by (group, key); no join pairs rows across
-    groups or keys.
+    benchmark has a close) with the benchmark filled along it: one array per
+    group, bounded by the group's lookback window. Every (group, key) unfolds
+    its group's axis and is stacked with its own closes, so the grid is
+    shuffled once, for the reduction, the fill and the rolling windows alike.
     """
-    times = closes.select(*group, time_col).unionByName(bench.select(*group, time_col))
-    axes = times.groupBy(*group).agg(F.sort_array(F.collect_set(time_col)).alias("_axis"))
-
-    def on_axis(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-        return grid_by_key(values, keys, time_col, axes, value)
-
-    stocks = on_axis(closes.select(*group, key, time_col, "close"), [*group, key], "close")
-    w_key = Window.partitionBy(*group, key).orderBy(time_col)
-    stocks = stocks.withColumn("close", F.last("close", ignorenulls=True).over(
-        w_key.rowsBetween(Window.unboundedPreceding, 0)))
-    bgrid = on_axis(bench.select(*group, time_col, F.col("close").alias("_b")), group, "_b")
-    w_group = Window.partitionBy(*group).orderBy(time_col)
-    bgrid = bgrid.select(*group, time_col, F.last("_b", ignorenulls=True).over(
-        w_group.rowsBetween(Window.unboundedPreceding, 0)).alias("benchmark_close"))
-    # The benchmark grid has one row per group and axis time: its size is set by
-    # the number of groups and their lookback windows, not by the securities or
-    # bars, so it is broadcast and the security grid keeps its partitioning.
-    joined = stocks.join(F.broadcast(bgrid), [*group, time_col], "left")
-    w = Window.partitionBy(*group, key).orderBy(time_col)
-    step = joined.withColumn("_rs", F.lit(100.0) * F.try_divide(F.col("close"),
-                                                                F.col("benchmark_close")))
-    step = _normalised(step, "_rs", w, n, "ratio")
-    step = step.withColumn("_roc", F.lit(100.0) * (
-        F.try_divide(F.col("ratio"), F.lag("ratio").over(w)) - 1))
-    step = _normalised(step, "_roc", w, n, "momentum")
-    return (step.withColumn("quadrant", quadrant(F.col("ratio"), F.col("momentum")))
-            .drop("_rs", "_roc"))
+    keys = [*group, key]
+    none = F.lit(None).cast("double")
+    axis = (closes.select(*group, time_col, none.alias("_b"))
+            .unionByName(bench.select(*group, time_col, F.col("close").alias("_b")))
+            .groupBy(*group, time_col).agg(F.max("_b").alias("_b")))
+    filled = F.last("_b", ignorenulls=True).over(
+        Window.partitionBy(*group).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0))
+    axes = (axis.select(*group, time_col, filled.alias("benchmark_close")).groupBy(*group)
+            .agg(F.collect_list(F.struct(time_col, "benchmark_close")).alias("_axis")))
+    grid = closes.select(*keys).distinct().join(axes, group).select(*keys, F.inline("_axis"))
+    stocks = (grid.withColumn("close", none)
+              .unionByName(closes.select(*keys, time_col, none.alias("benchmark_close"), "close"))
+              .repartition(*keys).groupBy(*keys, time_col)
+              .agg(F.max("close").alias("close"), F.max("benchmark_close").alias("benchmark_close")))
+    return rotation_metrics(forward_fill(stocks, keys, time_col, "close"), keys, time_col, n=n)
