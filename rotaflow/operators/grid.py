@@ -39,28 +39,20 @@ def forward_fill(df: DataFrame, key: str, order: str, col: str, out: str | None
     return df.withColumn(out, filled)
 
 
-def grid_by_key(values: DataFrame, key, time_col: str, axis, value: str = "close") -> DataFrame:
+def grid_by_key(values: DataFrame, key: str, time_col: str, axis,
+                value: str = "close") -> DataFrame:
     """Every key of ``values`` on every time of ``axis``, with the key's value or null.
 
-    ``key`` is a column name or a list of them. ``axis`` is either an array
-    column (the same times for every key) or a DataFrame of (key columns...,
-    times array) giving each key its own times. Grid rows and value rows are
-    stacked and reduced per (key, time), which costs linear work per key;
-    with both sides partitioned by key, grid, fill and later windows per key
-    share one shuffle. Every time of ``values`` must lie on its key's axis.
+    ``axis`` is an array column, the same times for every key. Grid rows and
+    value rows are stacked and reduced per (key, time), which costs linear
+    work per key; with both sides partitioned by key, grid, fill and later
+    windows per key share one shuffle. Every time of ``values`` must lie on
+    the axis.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    vals = values.select(*keys, time_col, value).repartition(*keys)
-    members = vals.select(*keys).distinct()
-    if isinstance(axis, DataFrame):
-        # One row per group (its times bounded by the group's lookback window):
-        # broadcast so the members keep their partitioning by key.
-        grid = members.join(F.broadcast(axis), [c for c in axis.columns if c in keys]).select(
-            *keys, F.explode(axis.columns[-1]).alias(time_col))
-    else:
-        grid = members.select(*keys, F.explode(axis).alias(time_col))
+    vals = values.select(key, time_col, value).repartition(key)
+    grid = vals.select(key).distinct().select(key, F.explode(axis).alias(time_col))
     empty = grid.withColumn(value, F.lit(None).cast(vals.schema[value].dataType))
-    return (empty.unionByName(vals).groupBy(*keys, time_col)
+    return (empty.unionByName(vals).groupBy(key, time_col)
             .agg(F.max(value).alias(value)))
 
 
