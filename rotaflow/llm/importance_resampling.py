@@ -122,9 +122,11 @@ def resample(documents: DataFrame, good: DataFrame, share: float, key: str = "do
 def document_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Importance resampling of all documents towards those labelled good and not toxic.
 
-    The share kept is that of good documents among the labelled ones.
+    The share kept is that of these documents among the labelled ones, so no others are needed to
+    fill it. Documents with a missing label don't count.
     """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    return resample(documents, labels.where("quality = 1 and toxic = 0"), share)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").dropna(subset=["quality", "toxic"])
+    wanted = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    share = labels.agg(F.avg(wanted.cast("int"))).first()[0] or 0.0
+    return resample(documents, labels.where(wanted), share)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rotaflow.llm import (importance_resampling, mixing, near_duplicates, repeated_passages,
                           sharding, similar_vectors)
+from rotaflow.session import scratch_path
 from tests.llm.samples import documents, words
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -151,6 +152,20 @@ def test_resampling_prefers_documents_like_the_good_ones(spark):
     assert importance_resampling.resample(docs.limit(0), known, 0.5).count() == 0
 
 
+def test_toxic_documents_do_not_fill_the_share(spark):
+    rng = random.Random(8)
+    # Made-up words and labels: six in ten are good, two toxic but well written, two bad.
+    kinds = [(words(13, 300), 1, 0)] * 6 + [(words(14, 300), 1, 1)] * 2 + [(words(15, 300), 0, 0)] * 2
+    rows = [(i, " ".join(rng.choices(kinds[i % 10][0], k=50)), *kinds[i % 10][1:]) for i in range(600)]
+    root = scratch_path(spark, "t-labels")
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    frame.select("doc_id", "text").write.parquet(f"{root}/documents.parquet")
+    frame.where("doc_id < 300").drop("text").write.parquet(f"{root}/labels.parquet")
+    kept = [r["doc_id"] for r in importance_resampling.document_resampling(spark, root).where(
+        "kept and doc_id >= 300").collect()]
+    assert len(kept) >= 170 and sum(i % 10 in (6, 7) for i in kept) <= 6
+
+
 def test_kth_largest(spark):
     values = [random.Random(6).gauss(0, 5) for _ in range(500)] + [3.0] * 50
     frame = spark.createDataFrame([(v,) for v in values], "v double")
