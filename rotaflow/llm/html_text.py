@@ -34,8 +34,11 @@ section summary table tbody tfoot thead tr ul""".split())
 _SPACED = {"br", "td", "th", "option", "img"}
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _NOT_TEXT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "label"}
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_CELLS = {"td", "th"}
+_NESTED = (_BLOCKS | _CELLS) - {"html", "body"}  # elements whose nesting is followed
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 _BOILERPLATE = set("""ad ads advert advertisement advertising adverts alert banner breadcrumb
 breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr
@@ -44,6 +47,17 @@ promoted promotion recommended related replies reply search share sharing sideba
 sponsor sponsored subscribe toolbar widget""".split())
 _CONTENT = {"article", "content", "main", "post", "entry", "story", "page", "wrapper", "container"}
 
+# For a start tag, the open elements that it ends and those that it can't reach beyond.
+_ENDS = {tag: [({"p"}, {"table", *_CELLS})] for tag in _BLOCKS}
+for _tags, _ended in (({"li"}, {"li"}), ({"dt", "dd"}, {"dt", "dd"})):
+    for _tag in _tags:
+        _ENDS[_tag].append((_ended, _NESTED - {"address", "div", "p"}))
+for _tag in _CELLS:
+    _ENDS[_tag] = [(_CELLS, {"tr", "table"})]
+_ENDS["tr"].append(({"tr", "caption"}, {"table"}))
+for _tag in ("thead", "tbody", "tfoot"):
+    _ENDS[_tag].append(({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}))
+
 
 class _Line(NamedTuple):
     text: str
@@ -56,15 +70,44 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    if _HIDDEN.search(re.sub(_NAMED, "", attributes)):
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value.strip("\"'").lower())
+    if values.get("hidden", "false") != "false" or _HIDDEN.search(values.get("style", "")):
         return True
-    named = {w for value in _NAMED.findall(attributes) for w in _WORDS.findall(value.lower())}
+    named = set(_WORDS.findall(f"{values.get('class')} {values.get('role')}"))
+    # The id of a heading or of an article's section is made from its title: "related-work".
+    if tag not in _HEADINGS and not (in_article and (tag == "section" or "section" in named)):
+        named.update(_WORDS.findall(values.get("id", "")))
     if tag in ("article", "main"):
         return bool(named & {"comment", "comments", "reply"})
     return bool(named & _BOILERPLATE) and not (named & _CONTENT and "comment" not in named
                                                and "comments" not in named)
 
 
+def _end_elements(opened: list[str], tag: str, closing: bool, skipped: int) -> None:
+    """Take the elements that a tag ends off the list of open ones, as HTML does.
+
+    End tags of p, li, table cells and the like may be left out. ``skipped`` is the place of the
+    skipped element, counted from one.
+    """
+    if closing:
+        if tag in opened:
+            at = len(opened) - 1 - opened[::-1].index(tag)
+            # A stray end tag in a table doesn't end what the table is in.
+            if at >= skipped - 1 or tag == "table" or "table" not in opened[at:]:
+                del opened[at:]
+        return
+    for ended, limits in _ENDS.get(tag, ()):
+        if ended.isdisjoint(opened):
+            continue
+        for at in range(len(opened) - 1, -1, -1):
+            if opened[at] in ended:
+                del opened[at:]
+            elif opened[at] in limits:
+                break
+
+
 def lines_of(page: str) -> list[_Line]:
     """The page's blocks as lines, without the parts that can't be article text.
 
@@ -73,7 +116,8 @@ def lines_of(page: str) -> list[_Line]:
     lines: list[_Line] = []
     pieces: list[str] = []
     link_chars = 0
-    skipped, depth, in_article, in_link = "", 0, 0, False
+    opened: list[str] = []
+    skipped, in_article, in_link = 0, 0, False  # place of the skipped element, from one
 
     def end_line() -> None:
         nonlocal link_chars
@@ -98,17 +142,25 @@ def lines_of(page: str) -> list[_Line]:
         closing, tag = found[2], (found[3] or "").lower()
         if not tag:
             continue
+        followed = tag in _NESTED or skipped and tag == opened[skipped - 1]
+        if followed or tag in _ENDS:
+            own = skipped and closing and tag == opened[skipped - 1]
+            _end_elements(opened, tag, bool(closing), skipped)
+            if skipped and len(opened) < skipped:
+                skipped = 0
+                if own:
+                    continue
+        boilerplate = not (skipped or closing or tag in _EMPTY) and _is_boilerplate(
+            tag, found[4], in_article > 0)
+        if not closing and tag not in _EMPTY and (followed or boilerplate):
+            opened.append(tag)
         if skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-                if depth == 0:
-                    skipped = ""
             continue
-        if not closing and tag not in _EMPTY and _is_boilerplate(tag, found[4], in_article > 0):
+        if boilerplate:
             end_line()
             if not in_article:
                 lines.extend([_Line("", 0, False)] * WINDOW)
-            skipped, depth = tag, 1
+            skipped = len(opened)
             continue
         if tag in _BLOCKS:
             end_line()

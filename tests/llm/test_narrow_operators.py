@@ -116,6 +116,28 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<nav>a</nav>", "plain")] == ["", "", "", "plain"]
 
 
+def test_article_elements_are_kept():
+    def text(body):
+        return html_text.main_text(f"<nav>Menu</nav><article>{body}</article><footer>us</footer>")
+
+    assert text('<div style="overflow:hidden" data-hidden="1"><p>a</div>') == "a"
+    assert text("<p hidden>a<p style='color:red; display: none'>b<p style=visibility:hidden>c<p>d") == "d"
+    assert text('<section id="search-methods"><h2 id="related-work">a</h2><p>b</section>') == "a\nb"
+    assert text('<div id="related-posts"><p>a</div><p>b') == "b"
+
+
+def test_skipped_elements_end_without_end_tags():
+    def text(body):
+        return html_text.main_text(f"<article><div>{body}</div><p>end</article><footer>us</footer>")
+
+    assert text("<p class=ad>Buy<p>a") == text("<p class=ad>Buy<b>now</p>a") == "a\nend"
+    assert text("<ul><li class=ad>Buy<ul><li>x</ul>y<li>a</ul>") == "a\nend"
+    assert text("<ul><li>a<li class=ad>Buy</ul>") == text("a<p class=ad>Buy") == "a\nend"
+    assert text("<table><tr><td class=ad>Buy</div>more<td>a<tr class=ad><td>b</table>") == "a\nend"
+    assert text("<div class=ad><b><div>x</b></div>y</div>a") == "a\nend"
+    assert text("<span class=ad>x<span>y</span>z</span>a") == "a\nend"
+
+
 def test_extract_text_replaces_a_column(spark):
     pages = spark.createDataFrame([("<p>a</p>", "old"), (None, None)], "html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [("<p>a</p>", "a"), (None, "")]
