@@ -37,6 +37,7 @@ _NOT_TEXT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "labe
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CELLS = {"td", "th"}
 _NESTED = (_BLOCKS | _CELLS) - {"html", "body"}  # elements whose nesting is followed
+_CONTAINERS = {"div", "center", "article", "main", *_CELLS}  # other elements are part of a text
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
@@ -63,6 +64,7 @@ class _Line(NamedTuple):
     text: str
     in_links: int  # characters of link text
     in_article: bool  # within an element that the page itself marks as its article
+    place: int  # number of the container that the line is part of, 0 for the page itself
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -111,12 +113,16 @@ def _end_elements(opened: list[str], tag: str, closing: bool, skipped: int) -> N
 def lines_of(page: str) -> list[_Line]:
     """The page's blocks as lines, without the parts that can't be article text.
 
-    Outside of articles, such a part leaves a gap of WINDOW empty lines.
+    Outside of articles, such a part leaves a gap of WINDOW empty lines. A container of a single
+    line counts as a paragraph of the container around it.
     """
     lines: list[_Line] = []
     pieces: list[str] = []
     link_chars = 0
     opened: list[str] = []
+    places: list[int] = []  # container of each open element, itself included
+    around = [0]  # for each container the one that it is in
+    place = 0
     skipped, in_article, in_link = 0, 0, False  # place of the skipped element, from one
 
     def end_line() -> None:
@@ -124,13 +130,15 @@ def lines_of(page: str) -> list[_Line]:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                lines.append(_Line(text, link_chars, in_article > 0))
+                lines.append(_Line(text, link_chars, in_article > 0, place))
             pieces.clear()
         link_chars = 0
 
     def add(text: str) -> None:
-        nonlocal link_chars
+        nonlocal link_chars, place
         if text and not skipped:
+            if not pieces:
+                place = places[-1] if places else 0
             pieces.append(text)
             if in_link:
                 link_chars += len(text)
@@ -146,6 +154,7 @@ def lines_of(page: str) -> list[_Line]:
         if followed or tag in _ENDS:
             own = skipped and closing and tag == opened[skipped - 1]
             _end_elements(opened, tag, bool(closing), skipped)
+            del places[len(opened):]
             if skipped and len(opened) < skipped:
                 skipped = 0
                 if own:
@@ -153,13 +162,18 @@ def lines_of(page: str) -> list[_Line]:
         boilerplate = not (skipped or closing or tag in _EMPTY) and _is_boilerplate(
             tag, found[4], in_article > 0)
         if not closing and tag not in _EMPTY and (followed or boilerplate):
+            outer = places[-1] if places else 0
+            if tag in _CONTAINERS:
+                around.append(outer)
+                outer = len(around) - 1
             opened.append(tag)
+            places.append(outer)
         if skipped:
             continue
         if boilerplate:
             end_line()
             if not in_article:
-                lines.extend([_Line("", 0, False)] * WINDOW)
+                lines.extend([_Line("", 0, False, 0)] * WINDOW)
             skipped = len(opened)
             continue
         if tag in _BLOCKS:
@@ -172,7 +186,15 @@ def lines_of(page: str) -> list[_Line]:
             in_article = max(0, in_article + (-1 if closing else 1))
     add(page[at:])
     end_line()
-    return lines
+    held = [0] * len(around)
+    for line in lines:
+        held[line.place] += 1
+    for inner in range(len(around) - 1, 0, -1):
+        held[around[inner]] += held[inner]
+    part_of = [0]
+    for inner in range(1, len(around)):
+        part_of.append(inner if held[inner] > 1 else part_of[around[inner]])
+    return [line._replace(place=part_of[line.place]) for line in lines]
 
 
 def main_text(page: str | None) -> str:
@@ -189,9 +211,22 @@ def main_text(page: str | None) -> str:
         elif first is not None and not total:
             texts.append((sum(sizes[first:i]), first, i))  # dive
             first = None
-    least = 0 if marked else LEAST_SHARE * max(texts, default=(0,))[0]
-    return "\n".join(line.text for size, first, end in texts if size >= least
-                     for line in lines[first:end] if line.text)
+    # What goes on in the same container after a gap is one text, with all that lies between.
+    ends: dict[int, list[int]] = {}  # by container: size of the text that ends there, its last part
+    wholes = []
+    for number, (size, first, end) in enumerate(texts):
+        whole = ends.get(lines[first].place, [0, 0])
+        whole[:] = whole[0] + size, number
+        ends[lines[end - 1].place] = whole
+        wholes.append(whole)
+    least = 0 if marked else LEAST_SHARE * max(wholes, default=[0])[0]
+    kept, last = [], -1
+    for number, ((size, last_part), (_, first, end)) in enumerate(zip(wholes, texts)):
+        if size >= least:
+            last = max(last, last_part)
+        if number <= last:
+            kept += [line.text for line in lines[first:end] if line.text]
+    return "\n".join(kept)
 
 
 @F.arrow_udf(returnType=StringType())

@@ -138,6 +138,16 @@ def test_skipped_elements_end_without_end_tags():
     assert text("<span class=ad>x<span>y</span>z</span>a") == "a\nend"
 
 
+def test_short_parts_of_a_plain_article_are_kept():
+    long, ad = "<p>" + "word " * 400, "<div class=ad>Buy</div>"
+    for short in ("<p>short", "<div>short</div>", "<ul><li>short</ul>",
+                  "<table><tr><td>short</table>"):
+        for parts in ([long, short], [short, long], [long, short, long], [short, long, short]):
+            page = f"<div id=top><div>{ad.join(parts)}</div>{ad}<div><p>us<p>2020</div></div>"
+            assert html_text.main_text(page).split("\n") == [
+                "short" if p is short else ("word " * 400).strip() for p in parts]
+
+
 def test_extract_text_replaces_a_column(spark):
     pages = spark.createDataFrame([("<p>a</p>", "old"), (None, None)], "html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [("<p>a</p>", "a"), (None, "")]
