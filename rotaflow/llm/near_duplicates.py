@@ -197,10 +197,26 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
                             shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id, as it is."""
+    """One document of each group of near duplicates, that with the smallest id, as it is.
+
+    Of rows that repeat its id one stays: that with the longest text, then with the largest text
+    and other columns in their order. Rows with a null id all stay.
+    """
     found = near_duplicates(documents, key, text, shingle, percent)
-    others = found.where(f"component_id < `{key}`").select(F.col(key).alias("_other")).distinct()
-    return documents.join(others, documents[f"`{key}`"] == F.col("_other"), "left_anti")
+    # Only ids that are dropped or repeated; written out, so that Spark can split a frequent one.
+    special = found.where(f"`{key}` is not null").groupBy(F.col(key).alias("_id")).agg(
+        F.min("component_id").alias("_component"), F.count("*").alias("_rows")).where(
+        "_component < _id or _rows > 1").checkpoint()
+    same = documents[f"`{key}`"] == F.col("_id")
+    columns = [documents[f"`{c}`"] for c in documents.columns]
+    value = documents[f"`{text}`"]
+    repeated = documents.join(special.where("_component = _id"), same, "left_semi").select(
+        F.struct(documents[f"`{key}`"]).alias("_key"),
+        F.struct(F.length(value).alias("length"), value.alias("text"),
+                 F.struct(*columns).alias("row")).alias("_row"))
+    # Grouped by a struct, rows are dealt anew, each task sending at most one for an id.
+    chosen = repeated.groupBy("_key").agg(F.max("_row").alias("_row")).select("_row.row.*")
+    return documents.join(special, same, "left_anti").union(chosen)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

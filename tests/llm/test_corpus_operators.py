@@ -43,7 +43,18 @@ def test_near_duplicates(spark):
         (a, len(s), root.get(a)) for a, s in rows)
     kept = near_duplicates.without_near_duplicates(docs, shingle=4)
     assert kept.columns == docs.columns
-    assert {r[0] for r in kept.select("doc_id").collect()} == {a for a, _ in rows if a == root.get(a)}
+    assert Counter(r[0] for r in kept.select("doc_id").collect()) == Counter(
+        {a for a, _ in rows if a is not None and a == root[a]}) + Counter(
+        a for a, _ in rows if a is None)
+
+
+def test_one_row_of_a_repeated_id_is_kept(spark):
+    rows = [(1, "a b c d e f", "x")] * 500 + [(1, "a b c d e f", "y"), (1, None, "z"), (2, "g h", "x"),
+                                              (3, "a b c d e f", "x"), (None, "i", "x"), (None, "i", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(
+        [(1, "a b c d e f", "y"), (2, "g h", "x"), (None, "i", "x"), (None, "i", "x")])
 
 
 def test_large_groups_are_compared_in_parts(spark, monkeypatch):
