@@ -12,10 +12,10 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +27,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 64 << 10
-KNOWN_WORDS = 1 << 19  # words whose ids a worker remembers before it starts anew
+SEPARATOR = "\0"  # has one id of its own
+WORDS_AT_ONCE = 1000
 
 FILE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where there is no dictionary
@@ -41,31 +42,49 @@ FILE_OPTIONS = {
 }
 
 
-class _Encoder:
-    """Encoder of one Python worker; each word between spaces is encoded once."""
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Ids of each word.
+
+    Words are encoded by the thousand, as a text in which a separator follows each of them.
+    """
+    [separator] = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+    found = []
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        text = f" {SEPARATOR} ".join([*words[first:first + WORDS_AT_ONCE], ""])
+        [encoded] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        found.append(np.array(encoded.ids, np.int32))
+    ids = np.concatenate([np.empty(0, np.int32), *found])
+    ends = np.flatnonzero(ids == separator) - np.arange(len(words))
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[ids != separator])
 
-    def __init__(self, tokenizer: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, list[int]] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text. No token reaches over white space, so its words can stand alone."""
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        known = self._known
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = found.ids
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
-                for words in split]
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    """Ids of each text, followed by the end of the document.
+
+    No token reaches over white space, so each distinct word between spaces is encoded once.
+    """
+    split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+    picked = split.flatten().dictionary_encode()
+    words = picked.dictionary.to_pylist()
+    apart = [at for at, word in enumerate(words) if SEPARATOR in word]
+    lists = [tokenizer.encode(words[at], add_special_tokens=False).ids for at in apart]
+    place = np.arange(len(words), dtype=np.int32)
+    for number, at in enumerate(apart, len(words)):
+        words[at], place[at] = "", number
+    ids = pa.concat_arrays([_word_ids(tokenizer, words), pa.array(
+        [*lists, [END_OF_DOCUMENT]], pa.list_(pa.int32()))])
+    ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
+    taken = ids.take(pa.array(np.insert(place[picked.indices.to_numpy()], ends, len(ids) - 1)))
+    text_ends = taken.offsets.to_numpy()[ends + np.arange(1, len(ends) + 1)]
+    return pa.ListArray.from_arrays(np.append(0, text_ends).astype(np.int32), taken.values)
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> _Encoder:
+def _tokenizer(model: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return _Encoder(tokenizer)
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 def word_encoder(spark: SparkSession, path: str | None = None) -> Callable[[Column], Column]:
@@ -75,15 +94,11 @@ def word_encoder(spark: SparkSession, path: str | None = None) -> Callable[[Colu
     empty text. Names of special tokens in a text are ordinary text.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
-        tokenizer = spark.sparkContext.broadcast(f.read())
+        model = spark.sparkContext.broadcast(f.read())
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        end = np.array([END_OF_DOCUMENT], np.int32)
-        ids = _encoder(tokenizer.value).encode([text.as_py() or "" for text in texts])
-        ends = np.cumsum([0, *(len(some) + 1 for some in ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([end[:0], *chain.from_iterable(
-            (some, end) for some in ids)]))
+        return encode_texts(_tokenizer(model.value), texts)
 
     return encode.asNondeterministic()  # or Spark encodes again for every use
 
