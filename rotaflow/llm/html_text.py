@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 WINDOW = 3  # lines summed at a time; so many empty lines in a row end a text
-LEAST_SHARE = 0.25  # of the longest text on the page that a further text needs
+PARAGRAPH = 80  # characters of text in a line that no label or button has
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -36,17 +36,22 @@ _EMPTY = set("area base br col embed hr img input link meta source track wbr".sp
 _NOT_TEXT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "label"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CELLS = {"td", "th"}
-_NESTED = (_BLOCKS | _CELLS) - {"html", "body"}  # elements whose nesting is followed
 _CONTAINERS = {"div", "center", "article", "main", *_CELLS}  # other elements are part of a text
+_NESTED = (_BLOCKS | _CELLS) - {"html", "body"}  # elements whose nesting is followed
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
+# Names that tell what an element has or lacks, such as has-sidebar or ad-free, not what it is.
+_ABOUT_OTHERS = re.compile(r"\b(?:has|no|non|not|with|without)[-_][\w-]+|[\w-]+[-_]free\b")
 _BOILERPLATE = set("""ad ads advert advertisement advertising adverts alert banner breadcrumb
-breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr
+breadcrumbs complementary consent contentinfo cookie cookies disqus footer gdpr
 login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
 promoted promotion recommended related replies reply search share sharing sidebar signup social
 sponsor sponsored subscribe toolbar widget""".split())
-_CONTENT = {"article", "content", "main", "post", "entry", "story", "page", "wrapper", "container"}
+_COMMENTS = {"comment", "comments"}  # not even an article among them is the page's own
+_ADVERTS = {"ad", "ads", "advert", "advertisement", "sponsored"}
+_CONTENT = {"article", "content", "main", "post", "entry", "story", "page", "wrapper", "container",
+            "layout"}
 
 # For a start tag, the open elements that it ends and those that it can't reach beyond.
 _ENDS = {tag: [({"p"}, {"table", *_CELLS})] for tag in _BLOCKS}
@@ -64,10 +69,16 @@ class _Line(NamedTuple):
     text: str
     in_links: int  # characters of link text
     in_article: bool  # within an element that the page itself marks as its article
+    in_heading: bool
     place: int  # number of the container that the line is part of, 0 for the page itself
 
+    @property
+    def own(self) -> int:
+        """Characters that aren't link text."""
+        return max(0, len(self.text) - self.in_links)
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+
+def _is_boilerplate(tag: str, attributes: str, in_article: bool, by_name: bool) -> bool:
     if tag in _NOT_TEXT or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body"):
@@ -77,14 +88,19 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         values.setdefault(name.lower(), value.strip("\"'").lower())
     if values.get("hidden", "false") != "false" or _HIDDEN.search(values.get("style", "")):
         return True
-    named = set(_WORDS.findall(f"{values.get('class')} {values.get('role')}"))
+
+    def words(text: str | None) -> list[str]:
+        return _WORDS.findall(_ABOUT_OTHERS.sub(" ", text or ""))
+
+    named = {*words(values.get("class")), *words(values.get("role"))}
     # The id of a heading or of an article's section is made from its title: "related-work".
     if tag not in _HEADINGS and not (in_article and (tag == "section" or "section" in named)):
-        named.update(_WORDS.findall(values.get("id", "")))
+        named.update(words(values.get("id")))
+    if tag not in _NESTED:  # part of a line, unless it is an advert
+        return bool(named & _ADVERTS)
     if tag in ("article", "main"):
         return bool(named & {"comment", "comments", "reply"})
-    return bool(named & _BOILERPLATE) and not (named & _CONTENT and "comment" not in named
-                                               and "comments" not in named)
+    return bool(named & _COMMENTS or by_name and named & _BOILERPLATE and not named & _CONTENT)
 
 
 def _end_elements(opened: list[str], tag: str, closing: bool, skipped: int) -> None:
@@ -110,11 +126,13 @@ def _end_elements(opened: list[str], tag: str, closing: bool, skipped: int) -> N
                 break
 
 
-def lines_of(page: str) -> list[_Line]:
+def lines_of(page: str, by_name: bool = True) -> tuple[list[_Line], list[int]]:
     """The page's blocks as lines, without the parts that can't be article text.
 
-    Outside of articles, such a part leaves a gap of WINDOW empty lines. A container of a single
-    line counts as a paragraph of the container around it.
+    Outside of articles, such a part leaves a gap of WINDOW empty lines. Parts are known by their
+    tag and by the names that the page gives them; without ``by_name``, only comments are. Also
+    returns for each container the one around it. A container of a single line counts as a paragraph
+    of the container around it.
     """
     lines: list[_Line] = []
     pieces: list[str] = []
@@ -122,7 +140,7 @@ def lines_of(page: str) -> list[_Line]:
     opened: list[str] = []
     places: list[int] = []  # container of each open element, itself included
     around = [0]  # for each container the one that it is in
-    place = 0
+    place, in_heading = 0, False
     skipped, in_article, in_link = 0, 0, False  # place of the skipped element, from one
 
     def end_line() -> None:
@@ -130,15 +148,16 @@ def lines_of(page: str) -> list[_Line]:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                lines.append(_Line(text, link_chars, in_article > 0, place))
+                lines.append(_Line(text, link_chars, in_article > 0, in_heading, place))
             pieces.clear()
         link_chars = 0
 
     def add(text: str) -> None:
-        nonlocal link_chars, place
+        nonlocal link_chars, place, in_heading
         if text and not skipped:
             if not pieces:
                 place = places[-1] if places else 0
+                in_heading = not _HEADINGS.isdisjoint(opened[-1:])
             pieces.append(text)
             if in_link:
                 link_chars += len(text)
@@ -160,7 +179,7 @@ def lines_of(page: str) -> list[_Line]:
                 if own:
                     continue
         boilerplate = not (skipped or closing or tag in _EMPTY) and _is_boilerplate(
-            tag, found[4], in_article > 0)
+            tag, found[4], in_article > 0, by_name)
         if not closing and tag not in _EMPTY and (followed or boilerplate):
             outer = places[-1] if places else 0
             if tag in _CONTAINERS:
@@ -171,9 +190,10 @@ def lines_of(page: str) -> list[_Line]:
         if skipped:
             continue
         if boilerplate:
-            end_line()
-            if not in_article:
-                lines.extend([_Line("", 0, False, 0)] * WINDOW)
+            if tag in _NESTED:
+                end_line()
+                if not in_article:
+                    lines.extend([_Line("", 0, False, False, 0)] * WINDOW)
             skipped = len(opened)
             continue
         if tag in _BLOCKS:
@@ -194,39 +214,52 @@ def lines_of(page: str) -> list[_Line]:
     part_of = [0]
     for inner in range(1, len(around)):
         part_of.append(inner if held[inner] > 1 else part_of[around[inner]])
-    return [line._replace(place=part_of[line.place]) for line in lines]
+    return [line._replace(place=part_of[line.place]) for line in lines], around
+
+
+def _texts(lines: list[_Line], marked: bool) -> list[list[_Line]]:
+    """Stretches of lines from where the summed lengths surge to where they dive to nothing."""
+    sizes = [len(line.text) * line.in_article if marked else line.own for line in lines]
+    texts, inside = [], False
+    for at, (line, size) in enumerate(zip(lines, sizes)):
+        if not inside and size:
+            texts.append([])
+        inside = bool(size or inside and sum(sizes[at:at + WINDOW]))
+        if inside and line.text and (line.in_article or line.own or not marked):
+            texts[-1].append(line)
+    return texts
+
+
+def _whole_article(texts: list[list[_Line]], around: list[int]) -> list[list[_Line]]:
+    """All texts in the innermost container that holds the longest one and all that read like it.
+
+    These have a heading or a paragraph, unlike the short lines around an article.
+    """
+    def containers(line: _Line) -> list[int]:
+        path = [line.place]
+        while path[-1]:
+            path.append(around[path[-1]])
+        return path
+
+    longest = max(texts, key=lambda text: sum(line.own for line in text), default=[])
+    sure = [line for text in texts for line in text
+            if text is longest or text[0].in_heading or any(x.own >= PARAGRAPH for x in text)]
+    shared = set.intersection(*[set(containers(line)) for line in sure]) if sure else {0}
+    return [text for text in texts if max(shared) in containers(text[0])]
 
 
 def main_text(page: str | None) -> str:
     """The blocks of the article, one a line; empty if the page has none."""
-    lines = lines_of(page or "")
+    lines, around = lines_of(page or "")
     marked = any(line.in_article for line in lines)
-    sizes = [len(line.text) * line.in_article if marked else
-             max(0, len(line.text) - line.in_links) for line in lines]
-    sums = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]
-    texts, first = [], None
-    for i, total in enumerate([*sums, 0]):
-        if first is None and total and sizes[i]:
-            first = i  # surge
-        elif first is not None and not total:
-            texts.append((sum(sizes[first:i]), first, i))  # dive
-            first = None
-    # What goes on in the same container after a gap is one text, with all that lies between.
-    ends: dict[int, list[int]] = {}  # by container: size of the text that ends there, its last part
-    wholes = []
-    for number, (size, first, end) in enumerate(texts):
-        whole = ends.get(lines[first].place, [0, 0])
-        whole[:] = whole[0] + size, number
-        ends[lines[end - 1].place] = whole
-        wholes.append(whole)
-    least = 0 if marked else LEAST_SHARE * max(wholes, default=[0])[0]
-    kept, last = [], -1
-    for number, ((size, last_part), (_, first, end)) in enumerate(zip(wholes, texts)):
-        if size >= least:
-            last = max(last, last_part)
-        if number <= last:
-            kept += [line.text for line in lines[first:end] if line.text]
-    return "\n".join(kept)
+    if not marked:  # a name may belong to an element that holds the article
+        unnamed, _ = lines_of(page or "", by_name=False)
+        marked = any(line.in_article for line in unnamed)
+        lines = unnamed if marked else lines
+    texts = _texts(lines, marked)
+    if not marked:
+        texts = _whole_article(texts, around)
+    return "\n".join(line.text for text in texts for line in text)
 
 
 @F.arrow_udf(returnType=StringType())
@@ -239,7 +272,8 @@ def extract_text(pages: DataFrame, page: str = "html") -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line ends. Null and empty pages, and pages without an article, have an empty text.
-    Pages are read whole and one by one, without a shuffle.
+    Pages are read whole and one by one, without a shuffle: repeated pages have the same text each,
+    and an empty table stays empty.
     """
     return pages.withColumn("text", _main_texts(pages[f"`{page}`"]))
 

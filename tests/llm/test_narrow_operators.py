@@ -148,6 +148,36 @@ def test_short_parts_of_a_plain_article_are_kept():
                 "short" if p is short else ("word " * 400).strip() for p in parts]
 
 
+def test_names_of_wrappers_and_inline_elements_lose_no_text():
+    text = html_text.main_text
+    for name in ("layout has-sidebar", "no-sidebar", "sidebar-left", "with_ads", "widget-area"):
+        assert text(f"<div class='{name}'><article><p>a<p>b</article></div><p>us") == "a\nb"
+    assert text("<div class='no-sidebar'><div class='content'><p>a<p>b</div></div>") == "a\nb"
+    assert text("<article><div class='ad-free'><p>a</div><p>b</article>") == "a\nb"
+    line = "one <span class='search'>two</span> <a class='share-price' href='x'>three</a> four"
+    assert text(f"<article><p>{line}</article>") == text(f"<div><p>{line}</div>") == "one two three four"
+    assert text("<article><p>a <span class='ad'>Buy</span>b</article>") == "a b"
+    for name in ("comments", "menu", "cookie-notice"):
+        assert text(f"<div class='{name}'><div><p>{'word ' * 99}</div></div>") == ""
+    assert text("<div class='comments'><article class='comment'><p>First!</article></div>") == ""
+
+
+def test_links_between_articles_are_left_out():
+    page = "<article><p>a</article>%s<main><p>b</main><a href='x'>more</a>"
+    assert html_text.main_text(page % "<p><a href='x'>Related link</a></p>") == "a\nb"
+
+
+def test_sections_of_a_plain_article_are_kept():
+    words = ("word " * 40).strip()
+    for section in ("<h2>End</h2><p>short", f"<p>short<p>{words}"):
+        page = f"""<div id=top><div><div><p>{words * 9}<p>x</div><div class=ad>Buy</div><div>{section}
+            </div><div class=ad>Buy</div><ul><li>note<li>note</ul></div><nav>a</nav><div><p>us<p>2020"""
+        expected = section.replace("</h2>", "").replace("<h2>", "<p>").split("<p>")[1:]
+        if section.startswith("<h2>"):
+            expected = ["End", "short"]
+        assert html_text.main_text(page).split("\n") == [words * 9, "x", *expected, "note", "note"]
+
+
 def test_extract_text_replaces_a_column(spark):
     pages = spark.createDataFrame([("<p>a</p>", "old"), (None, None)], "html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [("<p>a</p>", "a"), (None, "")]
