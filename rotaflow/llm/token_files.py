@@ -28,7 +28,10 @@ END_OF_DOCUMENT = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 64 << 10
 SEPARATOR = "\0"  # has one id of its own
-WORDS_AT_ONCE = 1000
+WORDS_AT_ONCE = 100
+TEXTS_AT_ONCE = 4000
+KNOWN_WORDS = 1 << 18  # after so many a worker starts anew
+AFTER_LETTERS = r"""([A-Za-z])([!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~])"""
 
 FILE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where there is no dictionary
@@ -45,7 +48,7 @@ FILE_OPTIONS = {
 def _word_ids(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     """Ids of each word.
 
-    Words are encoded by the thousand, as a text in which a separator follows each of them.
+    Words are encoded by the hundred, as a text in which a separator follows each of them.
     """
     [separator] = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
     found = []
@@ -58,33 +61,68 @@ def _word_ids(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[ids != separator])
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Ids of each text, followed by the end of the document.
-
-    No token reaches over white space, so each distinct word between spaces is encoded once.
-    """
-    split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
-    picked = split.flatten().dictionary_encode()
-    words = picked.dictionary.to_pylist()
-    apart = [at for at, word in enumerate(words) if SEPARATOR in word]
-    lists = [tokenizer.encode(words[at], add_special_tokens=False).ids for at in apart]
-    place = np.arange(len(words), dtype=np.int32)
-    for number, at in enumerate(apart, len(words)):
-        words[at], place[at] = "", number
-    ids = pa.concat_arrays([_word_ids(tokenizer, words), pa.array(
-        [*lists, [END_OF_DOCUMENT]], pa.list_(pa.int32()))])
-    ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
-    taken = ids.take(pa.array(np.insert(place[picked.indices.to_numpy()], ends, len(ids) - 1)))
-    text_ends = taken.offsets.to_numpy()[ends + np.arange(1, len(ends) + 1)]
-    return pa.ListArray.from_arrays(np.append(0, text_ends).astype(np.int32), taken.values)
+class _Encoder:
+    """Encoder of one Python worker, which remembers the words that texts repeat."""
+
+    def __init__(self, model: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self._tokenizer = Tokenizer.from_str(model)
+        self._tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places: dict[str, int] = {}
+        self._ids = pa.array([[END_OF_DOCUMENT]], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text, followed by the end of the document.
+
+        No token reaches over white space or from a letter to a sign other than an apostrophe, so
+        what lies between is encoded on its own, and once for all texts.
+        """
+        apart = pc.replace_substring_regex(texts.fill_null(""), AFTER_LETTERS, r"\1 \2")
+        split = pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
+        picked = split.flatten().dictionary_encode()
+        words, indices = picked.dictionary.to_pylist(), picked.indices.to_numpy()
+        places = np.array([self._places.get(word, -1) for word in words], np.int32)
+        new = np.flatnonzero(places < 0)
+        joined = [at for at in new if SEPARATOR not in words[at]]
+        others = [at for at in new if SEPARATOR in words[at]]
+        places[joined + others] = len(self._ids) + np.arange(len(new))
+        ids = pa.concat_arrays([
+            self._ids, _word_ids(self._tokenizer, [words[at] for at in joined]),
+            pa.array([self._tokenizer.encode(words[at], add_special_tokens=False).ids
+                      for at in others], self._ids.type)])
+        ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
+        taken = ids.take(pa.array(np.insert(places[indices], ends, 0)))
+        text_ends = taken.offsets.to_numpy()[ends + np.arange(1, len(ends) + 1)]
+        self._remember(words, places, np.bincount(indices, minlength=len(words)) > 1, ids)
+        return pa.ListArray.from_arrays(np.append(0, text_ends).astype(np.int32), taken.values)
+
+    def _remember(self, words: list[str], places: np.ndarray, repeated: np.ndarray,
+                  ids: pa.ListArray) -> None:
+        first = len(self._ids)
+        if first > KNOWN_WORDS:
+            return self._forget()
+        kept = np.flatnonzero(repeated & (places >= first))
+        self._places.update(zip([words[at] for at in kept], range(first, first + len(kept))))
+        self._ids = pa.concat_arrays([self._ids, ids.take(pa.array(places[kept]))])
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(model: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+def _encoder(model: str) -> _Encoder:
+    return _Encoder(model)
+
+
+def _encode(model: str, texts: pa.Array) -> pa.ListArray:
+    encoder = _encoder(model)
+    return pa.concat_arrays([encoder.encode(texts.slice(first, TEXTS_AT_ONCE))
+                             for first in range(0, max(1, len(texts)), TEXTS_AT_ONCE)])
+
+
+def _read_tokenizer(path: str | None) -> str:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        return f.read()
 
 
 def word_encoder(spark: SparkSession, path: str | None = None) -> Callable[[Column], Column]:
@@ -93,47 +131,67 @@ def word_encoder(spark: SparkSession, path: str | None = None) -> Callable[[Colu
     The tokenizer file is read once and broadcast; a vocabulary has a fixed size. Null counts as an
     empty text. Names of special tokens in a text are ordinary text.
     """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
-        model = spark.sparkContext.broadcast(f.read())
+    model = spark.sparkContext.broadcast(_read_tokenizer(path))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_texts(_tokenizer(model.value), texts)
+        return _encode(model.value, texts)
 
     return encode.asNondeterministic()  # or Spark encodes again for every use
 
 
-def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each document the number of ids that precede it in its file."""
-    total = 0
-    for batch in batches:
-        lengths = batch.column("token_ids").value_lengths().to_numpy().astype(np.int64)
-        ends = total + np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else total
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), batch.column("part"), pa.array(ends - lengths), pa.array(lengths),
-             batch.column("token_ids")], ["key", "part", "offset", "n_tokens", "token_ids"])
+def _packed(ids: pa.ListArray, width: int) -> pa.Array:
+    """Lists as bytes of ``width`` for each id, the highest first, so that they sort like the ids."""
+    offsets = ids.offsets.to_numpy() * np.int32(width)
+    values = ids.values.to_numpy().astype(f">u{width}")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [
+        None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(packed: pa.Array, width: int) -> pa.ListArray:
+    ids = [np.frombuffer(some.as_buffer(), f">u{width}") for some in packed]
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0), *ids]).astype(np.int32))
 
 
 def write_tokens(documents: DataFrame, path: str, key: str = "doc_id", text: str = "text",
                  tokenizer_path: str | None = None) -> None:
     """Encode all texts and write their ids below ``path`` in ascending order of ``key``.
 
-    Null keys come first. Rows that repeat a key are documents of their own, ordered by their ids.
+    Null keys come first. Rows that repeat a key are documents of their own, the shorter ones first.
     An empty table gives files without rows. The folder ``parts`` tells where each file of ``ids``
     begins in the corpus.
     """
     spark = documents.sparkSession
-    encode = word_encoder(spark, tokenizer_path)
+    tokenizer = _read_tokenizer(tokenizer_path)
+    model = spark.sparkContext.broadcast(tokenizer)
+    width = 2 if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else 4
+
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return _packed(_encode(model.value, texts), width)
+
+    def with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add to each document the number of ids that precede it in its file."""
+        total = 0
+        for batch in batches:
+            ids = _unpacked(batch.column("ids"), width)
+            ends = ids.offsets.to_numpy().astype(np.int64) + total
+            total = int(ends[-1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("part"), pa.array(ends[:-1]),
+                 pa.array(np.diff(ends)), ids], ["key", "part", "offset", "n_tokens", "token_ids"])
+
     staged = scratch_path(spark, "token-ids")
-    documents.select(documents[f"`{key}`"].alias("key"),
-                     encode(documents[f"`{text}`"]).alias("token_ids")).write.parquet(staged)
-    encoded = spark.read.parquet(staged).withColumn("order", F.xxhash64("token_ids"))
-    placed = encoded.repartitionByRange("key", "order").sortWithinPartitions("key", "order").select(
-        "key", F.spark_partition_id().alias("part"), "token_ids")
+    documents.select(documents[f"`{key}`"].alias("key"), encode(documents[f"`{text}`"]).alias(
+        "ids")).write.option("parquet.enable.dictionary", "false").parquet(staged)
+    encoded = spark.read.parquet(staged)
+    order = ["key", F.octet_length("ids")]
+    placed = encoded.repartitionByRange(*order).sortWithinPartitions(*order, "ids").select(
+        "key", F.spark_partition_id().alias("part"), "ids")
     schema = T.StructType([encoded.schema["key"], *T.StructType.fromDDL(
         "part int, offset long, n_tokens long, token_ids array<int>").fields])
-    placed.mapInArrow(_with_offsets, schema).write.options(**FILE_OPTIONS).parquet(f"{path}/ids")
+    placed.mapInArrow(with_offsets, schema).write.options(**FILE_OPTIONS).parquet(f"{path}/ids")
     parts = spark.read.parquet(f"{path}/ids").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
     parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start"),

@@ -7,6 +7,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ def _ids(rows):
 
 def test_ids_equal_those_of_whole_texts(spark):
     signs = ["a", "É", "Σ", "'s", "'", " ", "  ", "\n", "\t", "　", "\x1c", "\x85", "12", "#",
-             "́", "中", "각", "ᆨ", "😀", "<|endoftext|>"]
+             "́", "̸", "<", "a,", "Z.", "İ", "中", "각", "ᆨ", "😀", "<|endoftext|>"]
     rng = random.Random(0)
     rows = texts() + ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(2000)]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, text string")
@@ -34,8 +35,8 @@ def test_ids_equal_those_of_whole_texts(spark):
 def test_files_hold_every_document_in_order(spark, tmp_path):
     rows = [(i * 7 % 400, t, None, None, None) for i, t in enumerate(texts() * 20)]
     spark.createDataFrame(rows, DOCUMENT).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
-    rows.sort()
-    ids = _ids([r[1] for r in rows])
+    rows, ids = zip(*sorted(zip(rows, _ids([r[1] for r in rows])),
+                            key=lambda pair: (pair[0][0], len(pair[1]), pair[1])))
     starts = accumulate(map(len, ids), initial=0)
     expected = [(r[0], start, len(some), zlib.crc32(np.array(some, "<u4").tobytes()))
                 for r, start, some in zip(rows, starts, ids)]
@@ -75,3 +76,14 @@ def test_layout_allows_skipping(spark, tmp_path):
     lengths = token_files.read_tokens(spark, f"{tmp_path}/t").where("key = 77").select("n_tokens")
     plan = lengths._jdf.queryExecution().toString()
     assert "EqualTo(key,77)" in plan and "token_ids" not in plan.split("ReadSchema")[1]
+
+
+def test_remembered_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 40)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)) as file:
+        encoder = token_files._Encoder(file.read())
+    rng = random.Random(2)
+    for _ in range(30):
+        rows = [" ".join(rng.choices("the The of a, b.c don't x\0y \0 naïve 12".split(" "), k=20)) + str(
+            rng.random()) for _ in range(5)] + [None, ""]
+        assert encoder.encode(pa.array(rows, pa.string())).to_pylist() == _ids(rows)
