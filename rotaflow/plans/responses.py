@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from rotaflow.functions.text import quick_slug
+from rotaflow.functions.times import ts_lit
 from rotaflow.operators.bars import latest_row
-from rotaflow.plans.daily import daily_changes
+from rotaflow.plans.daily import daily_changes, index_series
 from rotaflow.plans.rotation import (DEFAULT_BENCHMARK_CODE, ROTATION_DAILY_SQL,
-                                     daily_rotation_sql, rotation_daily)
+                                     ROTATION_INTRADAY_SQL, daily_rotation_sql, rotation_daily,
+                                     rotation_intraday)
 from rotaflow.sources.tables import Tables
 
 # Width of a response trail point: date, ratio, momentum, then '0' padding.
@@ -248,3 +250,87 @@ SELECT day, count(*) AS stocks, avg(ratio) AS mean_ratio, stddev_samp(ratio) AS
        count(*) FILTER (WHERE quadrant = 'improving') AS improving
 FROM rot WHERE ratio IS NOT NULL AND momentum IS NOT NULL GROUP BY day
 """)
+
+
+def intraday_trail_points(spark: SparkSession, root: str) -> DataFrame:
+    """Trail points of the intraday rotation as flat rows, with the full time in their label.
+
+    A token listed several times takes its smallest code, an unlisted one has none.
+    """
+    codes = (Tables(spark, root)("stock_listing", "security_token", "security_code")
+             .groupBy("security_token").agg(F.min("security_code").alias("code")))
+    return (complete_points(rotation_intraday(spark, root)).join(codes, "security_token", "left")
+            .select("security_token", "code",
+                    F.date_format("sample_time", "yyyy-MM-dd HH:mm:ss").alias("date"), "momentum", "ratio"))
+
+
+INTRADAY_TRAIL_POINTS_SQL = _with_rotation(""",
+c AS (SELECT security_token, min(security_code) AS code FROM stock_listing GROUP BY 1)
+SELECT security_token, code, strftime(sample_time, '%Y-%m-%d %H:%M:%S') AS date, momentum, ratio
+FROM rot LEFT JOIN c USING (security_token) WHERE ratio IS NOT NULL AND momentum IS NOT NULL
+""", ROTATION_INTRADAY_SQL)
+
+
+def answer_items(spark: SparkSession, root: str, benchmark: str, as_of: str) -> DataFrame:
+    """What an answer holds besides its trails, one value per item.
+
+    ``indexdata`` has the benchmark's closes by position, ``change_data`` the latest change per stock.
+    """
+    series = index_series(spark, root, benchmark, as_of).select(
+        F.lit("indexdata").alias("part"), F.posexplode("indexdata").alias("item", "value"))
+    bars = Tables(spark, root)("equity_bars_1d", "security_code", "date_time", "close")
+    known = daily_changes(bars).filter(F.col("day").cast("timestamp_ntz") <= ts_lit(as_of))
+    changes = latest_row(known, ["security_code"], ["day"], ["change"]).filter("change IS NOT NULL")
+    return series.select("part", F.col("item").cast("string"), F.col("value").cast("double")).unionByName(
+        changes.select(F.lit("change_data").alias("part"), F.col("security_code").alias("item"),
+                       F.round(F.col("change") * 100, 4).alias("value")))
+
+
+def diff_answers(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Items that only one of two answers has, or that differ in value."""
+    matched = first.select("part", "item", F.struct("value").alias("a")).join(
+        second.select("part", "item", F.struct("value").alias("b")), ["part", "item"], "full_outer")
+    status = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("differs")
+    return matched.filter(~F.col("a").eqNullSafe(F.col("b"))).select(
+        "part", "item", status.alias("status"), F.col("a.value").alias("first_value"),
+        F.col("b.value").alias("second_value"))
+
+
+def answer_diff(spark: SparkSession, root: str, first: tuple[str, str] = (DEFAULT_BENCHMARK_CODE, "2026-11-14"),
+                second: tuple[str, str] = (DEFAULT_BENCHMARK_CODE, "2026-11-07")) -> DataFrame:
+    """Compare two answers, each given by benchmark and date, beyond their trails."""
+    found = diff_answers(answer_items(spark, root, *first), answer_items(spark, root, *second))
+    if first[0] == second[0]:
+        return found
+    none = F.lit(None).cast("double")
+    return found.unionByName(spark.range(1).select(
+        F.lit("benchmark").alias("part"), F.lit("benchmark").alias("item"), F.lit("differs").alias("status"),
+        none.alias("first_value"), none.alias("second_value")))
+
+
+def _answer_items_sql(as_of: str) -> str:
+    return f"""
+SELECT 'indexdata' AS part, CAST(row_number() OVER (ORDER BY day) - 1 AS VARCHAR) AS item,
+       CAST(printf('%.2f', close) AS DOUBLE) AS value
+FROM (SELECT CAST(date_time + INTERVAL 330 MINUTE AS DATE) AS day,
+             first(close ORDER BY date_time DESC, close DESC) AS close
+      FROM index_bars_1d WHERE security_code = '999901' AND close IS NOT NULL AND close <> 0 GROUP BY 1)
+WHERE day > DATE '{as_of}' - INTERVAL 365 DAY AND day <= DATE '{as_of}'
+UNION ALL
+SELECT 'change_data', security_code, round(100 * change, 4) FROM (
+  SELECT security_code, day, close / nullif(lag(close) OVER (PARTITION BY security_code ORDER BY day), 0) - 1
+           AS change
+  FROM (SELECT security_code, CAST(date_time + INTERVAL 330 MINUTE AS DATE) AS day,
+               first(close ORDER BY date_time DESC, close DESC) AS close
+        FROM equity_bars_1d WHERE close IS NOT NULL GROUP BY 1, 2) WHERE day <= DATE '{as_of}'
+  QUALIFY row_number() OVER (PARTITION BY security_code ORDER BY day DESC) = 1)
+WHERE change IS NOT NULL
+"""
+
+
+ANSWER_DIFF_SQL = (f"WITH a AS ({_answer_items_sql('2026-11-14')}), b AS ({_answer_items_sql('2026-11-07')})"
+                   + """
+SELECT part, item, CASE WHEN b.part IS NULL THEN 'missing' WHEN a.part IS NULL THEN 'extra' ELSE 'differs' END
+         AS status, a.value AS first_value, b.value AS second_value
+FROM a FULL OUTER JOIN b USING (part, item) WHERE a.value IS DISTINCT FROM b.value
+""")
