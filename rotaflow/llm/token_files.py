@@ -29,8 +29,8 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 64 << 10
 SEPARATOR = "\0"  # has one id of its own
 WORDS_AT_ONCE = 100
-TEXTS_AT_ONCE = 4000
-KNOWN_WORDS = 1 << 18  # after so many a worker starts anew
+TEXTS_AT_ONCE = 1000
+KNOWN_WORDS = 1 << 17  # after so many a worker starts anew
 AFTER_LETTERS = r"""([A-Za-z])([!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~])"""
 
 FILE_OPTIONS = {
