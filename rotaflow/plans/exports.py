@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from rotaflow.functions.text import plain_decimal
 from rotaflow.functions.times import days_before, raw_window_superset, to_local_time, ts_lit
 from rotaflow.operators.bars import daily_closes
 from rotaflow.operators.grid import forward_fill
@@ -90,7 +91,7 @@ def matrix_lines(spark: SparkSession, root: str, index_code: str = "999901",
     grid = (columns.select("security_code", "col", F.explode(date_axis).alias("day"))
             .join(closes, ["security_code", "day"], "left"))
     grid = forward_fill(grid, "security_code", "day", "close")
-    cells = grid.select("day", "col", F.coalesce(F.col("close").cast("string"), F.lit("")).alias("v"))
+    cells = grid.select("day", "col", F.coalesce(plain_decimal("close"), F.lit("")).alias("v"))
     body = cells.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("col", "v"))).alias("_c"))
     body = body.select("day", F.concat_ws(",", F.date_format(F.col("day").cast("timestamp_ntz"),
                                                              "yyyy-MM-dd HH:mm:ss"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rotaflow.functions.text import compact_key, quick_slug as quick_slug_col, slugify
-from rotaflow.operators.reference import (EQUITY_TYPE, INDEX_TYPE, append_missing_names,
-                                          constituent_metadata_rows, current_versions,
-                                          index_metadata_rows, market_metadata_rows,
-                                          readable_type)
+from rotaflow.operators.reference import (EQUITY_TYPE, INDEX_TYPE, constituent_metadata_rows,
+                                          current_versions, index_metadata_rows,
+                                          market_metadata_rows, readable_type)
+from rotaflow.session import scratch_path
+from rotaflow.sources import stores
 from rotaflow.sources.tables import Tables
 
 DEFAULT_URL_BASE = "https://example.invalid/stocks/"
@@ -57,7 +58,6 @@ def constituent_codes(indices: DataFrame) -> DataFrame:
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` with its watermark in a fresh folder; return it read back."""
     from rotaflow.plans.refdata import publish_table
-    from rotaflow.session import scratch_path
     return publish_table(spark, df, scratch_path(spark, "reference"), scratch_path(spark, "marks"),
                          name)
 
@@ -126,14 +126,31 @@ def market_metadata(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, rows, "market_metadata")
 
 
-def append_index_names(spark: SparkSession, root: str) -> DataFrame:
-    """Companies table plus every index name that is not already a company name.
+def insert_index_names(spark: SparkSession, store: str, names: DataFrame) -> int:
+    """Insert the index ``names`` that the stored companies lack; returns how many there were.
 
-    Written as table ``companies`` with its watermark; returned as read back.
+    Stored rows are not written again, and a second run inserts nothing.
     """
+    known = stores.read_store(spark, store).select("name").distinct()
+    staged = scratch_path(spark, "index_names")  # read back, or the append would change its own input
+    absent = names.filter("name IS NOT NULL").select("name").distinct().join(known, "name", "left_anti")
+    absent.withColumn("from", F.lit("index")).write.parquet(staged)
+    new = spark.read.parquet(staged)
+    count = new.count()
+    if count:
+        stores.append_to_current(new, store)
+    return count
+
+
+def append_index_names(spark: SparkSession, root: str) -> DataFrame:
+    """Companies table plus every index name that is not already a company name."""
     t = Tables(spark, root)
-    return _published(spark, append_missing_names(
-        t("company_master", "company_name"), t("index_listing", "company_name")), "companies")
+    store = scratch_path(spark, "companies")
+    stores.write_version(t("company_master", "company_name").select(
+        F.col("company_name").alias("name"), F.lit("company").alias("from")), store)
+    insert_index_names(spark, store, t("index_listing", "company_name").withColumnRenamed(
+        "company_name", "name"))
+    return stores.read_store(spark, store)
 
 
 APPEND_INDEX_NAMES_SQL = """
@@ -145,9 +162,12 @@ WHERE company_name NOT IN (SELECT company_name FROM company_master WHERE company
 
 
 def company_slugs(spark: SparkSession, root: str) -> DataFrame:
-    """Web slug of every company name, rebuilt as a column of table ``company_slugs``."""
-    c = Tables(spark, root)("company_master", "company_code", "company_name")
-    return _published(spark, c.withColumn("slug", slugify("company_name")), "company_slugs")
+    """Web slug of every company name; companies and indices both get it as a column ``slug``."""
+    t = Tables(spark, root)
+    slug = slugify("company_name")
+    _published(spark, t("index_listing").withColumn("slug", slug), "indices")
+    companies = _published(spark, t("company_master").withColumn("slug", slug), "companies")
+    return companies.select("company_code", "company_name", "slug")
 
 
 COMPANY_SLUGS_SQL = r"""
