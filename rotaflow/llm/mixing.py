@@ -144,11 +144,13 @@ def mix_sources(documents: DataFrame, source: str = "source", text: str = "text"
     in_last = F.coalesce((F.col("hash") < F.col("from")) | (F.col("hash") <= F.col("last")),
                          F.lit(False))
     blocks = F.col("full") + F.when(in_last, 1).otherwise(0)
-    fraction = F.col("hash") / F.lit(2.0 ** 64) + 0.5
+    # Each block has an order of its own; the last one may be a part of a block.
+    fraction = F.xxhash64("hash", "block") / F.lit(2.0 ** 64) + 0.5
+    length = F.least(F.lit(1.0), F.col("repeats") - F.col("block"))
     return placed.where(blocks > 0).withColumn(
         "block", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int")))).select(
         "row.*", "block",
-        F.least(F.lit(1.0), (F.col("block") + fraction) / F.col("repeats")).alias("position"))
+        F.least(F.lit(1.0), (F.col("block") + fraction * length) / F.col("repeats")).alias("position"))
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

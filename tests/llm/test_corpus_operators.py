@@ -150,6 +150,16 @@ def test_mixture(spark):
     assert mixing.mix_sources(docs.limit(0), max_repeats=2.0).count() == 0
 
 
+def test_every_block_of_a_mixture_has_its_own_order(spark):
+    docs = spark.createDataFrame([(i, "small" if i < 12 else "big", "a b c d") for i in range(1200)],
+                                 "doc_id long, source string, text string")
+    orders = {}
+    for r in mixing.mix_sources(docs, max_repeats=3.0).where("source = 'small'").orderBy("position").collect():
+        orders.setdefault(r["block"], []).append(r["doc_id"])
+    assert len(orders) == 3 == len(set(map(tuple, orders.values())))
+    assert all(sorted(order) == list(range(12)) for order in orders.values())
+
+
 def test_resampling_prefers_documents_like_the_good_ones(spark):
     rng = random.Random(5)
     good, bad = words(11, 300), words(12, 300)
