@@ -51,16 +51,15 @@ def least_collisions(cosine: float, recall: float) -> tuple[float, int]:
     return half, PROJECTIONS
 
 
-def linked_vectors(vectors: np.ndarray, side: np.ndarray, cosine: float,
+def linked_vectors(vectors: np.ndarray, side: np.ndarray | None, cosine: float,
                    half: float, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each unit vector how many others it links with, and the first one it is connected to.
 
-    Vectors of different sides are compared with each other only, unless there is one side.
+    Where there are sides, only vectors of different ones are compared.
     """
     places = vectors @ _directions(vectors.shape[1], PROJECTIONS, 2)
     links = np.zeros(len(vectors), np.int64)
     root = np.arange(len(vectors))
-    one_side = side.min() == side.max()
     for first in range(0, len(vectors), QUERIES):
         queries = np.arange(first, min(first + QUERIES, len(vectors)))
         hits = np.zeros((len(queries), len(vectors)), np.uint8)
@@ -68,7 +67,7 @@ def linked_vectors(vectors: np.ndarray, side: np.ndarray, cosine: float,
             hits += np.abs(at[queries, None] - at) <= half
         passed = hits >= count
         passed[queries - first, queries] = False
-        if not one_side:
+        if side is not None:
             passed &= side[queries, None] != side
         query, other = np.nonzero(passed)
         for part in range(0, len(query), 1 << 16):
@@ -148,8 +147,10 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in consecutive_groups(batches, "task"):
             units = unit_rows(group.column("vector").combine_chunks())
-            links, root = linked_vectors(units, group.column("part").to_numpy(), cosine, half,
-                                         count)
+            side = group.column("part").to_numpy()
+            # A part that meets itself has one side; two parts have two, even if one is empty.
+            alone = side[0] == group.column("other")[0].as_py()
+            links, root = linked_vectors(units, None if alone else side, cosine, half, count)
             ids, rows = group.column("id").to_numpy(), group.column("row").to_numpy()
             once = np.unique(rows, return_index=True)[1]
             yield pa.RecordBatch.from_arrays(
@@ -157,7 +158,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
                  pa.array(ids[root][once])], ["row", "id", "links", "linked"])
 
     path = scratch_path(spark, "links")
-    tasks.select("row", "id", "vector", "part", task.alias("task")).repartition("task") \
+    tasks.select("row", "id", "vector", "part", "other", task.alias("task")).repartition("task") \
         .sortWithinPartitions("task", "id").mapInArrow(
             compare, "row long, id long, links long, linked long").write.parquet(path)
     found = spark.read.parquet(path)

@@ -108,6 +108,13 @@ def test_similar_vectors(spark):
     assert similar_vectors.similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_links_of_repeated_vectors_count_once_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "GROUP_VECTORS", 4)
+    rows = [(1, [1.0, 2.0, 3.0])] * 6 + [(i, [1.0, 2.0, 3.0 + i / 1000]) for i in range(2, 12)]
+    found = similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert Counter(tuple(r) for r in found.collect()) == Counter((i, 15, 1) for i, _ in rows)
+
+
 def test_cuts_have_the_smallest_capacity():
     rng = random.Random(4)
     for _ in range(200):
