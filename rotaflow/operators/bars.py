@@ -70,6 +70,39 @@ def segmented_lag(df: DataFrame, key: str, order: list[str], value: str, segment
             .drop(seg, "_prev_in", "_pos", "_prev_seg"))
 
 
+def surrounding_values(df: DataFrame, keys: list[str], segment: str, order: str, value: str,
+                       reach: int) -> DataFrame:
+    """Add ``around``: each row's value with the ``reach`` values before and after it, in order.
+
+    A key's history may span many tasks: rows are windowed per segment (a stretch of the order
+    column), and only the outermost values of each segment are passed on to its neighbours. Rows at
+    either end of a key's history get fewer values. ``order`` must be unique per key.
+    """
+    part = [*keys, segment]
+    within = Window.partitionBy(*part).orderBy(order)
+    whole = Window.partitionBy(*part)
+    rows = (df.withColumn("_pos", F.row_number().over(within)).withColumn("_rows", F.count("*").over(whole))
+            .withColumn("_inner", F.collect_list(value).over(within.rowsBetween(-reach, reach))))
+    to_end = F.col("_rows") - F.col("_pos")
+
+    def edge(near: Column) -> Column:
+        values = F.sort_array(F.collect_list(F.when(near, F.struct("_pos", F.col(value).alias("v")))))
+        return F.transform(values, lambda x: x["v"])
+
+    edges = rows.groupBy(*part).agg(edge(F.col("_pos") <= reach).alias("_first"),
+                                    edge(to_end < reach).alias("_last"))
+    along = Window.partitionBy(*keys).orderBy(segment)
+    carried = edges.select(
+        *part, F.flatten(F.collect_list("_last").over(along.rowsBetween(-reach, -1))).alias("_before"),
+        F.flatten(F.collect_list("_first").over(along.rowsBetween(1, reach))).alias("_after"))
+    missing_before = F.greatest(F.lit(0), reach + 1 - F.col("_pos"))
+    missing_after = F.greatest(F.lit(0), reach - to_end).cast("int")
+    taken = F.least(missing_before, F.size("_before"))
+    before = F.slice("_before", F.size("_before") - taken + 1, taken)
+    around = F.concat(before, "_inner", F.slice("_after", F.lit(1), missing_after))
+    return rows.join(carried, part).select(*df.columns, around.alias("around"))
+
+
 def period_first_seen(df: DataFrame, period_cols: list[str], time_col: str,
                       out: str) -> DataFrame:
     """Earliest ``time_col`` of every period over all securities.

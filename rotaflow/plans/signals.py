@@ -48,3 +48,50 @@ SELECT coalesce(quadrant, 'all') AS quadrant, horizon, count(*) AS points, avg(e
 FROM h WHERE quadrant IS NOT NULL AND excess IS NOT NULL
 GROUP BY GROUPING SETS ((quadrant, horizon), (horizon))
 """
+
+
+def weekly_portfolio(rotation: DataFrame) -> DataFrame:
+    """Worth of a portfolio that holds the leading stocks in equal parts and is renewed every week.
+
+    It is renewed on the last trading day of each week, from the first one with a leading stock on.
+    Without leading stocks it is held in cash. Trading costs nothing.
+    """
+    history = Window.partitionBy("security_code").orderBy("day")
+    week = F.date_trunc("week", "day")
+    last_of_week = ~F.date_trunc("week", F.lead("day").over(history)).eqNullSafe(week)
+    leading = F.coalesce(F.col("quadrant") == "leading", F.lit(False))
+    renewals = rotation.select("*", leading.alias("held"), last_of_week.alias("renewal")).filter("renewal")
+    held_before = F.coalesce(F.lag("held").over(history), F.lit(False))
+    stocks = renewals.select("day", "benchmark_close", "held", held_before.alias("held_before"),
+                             (F.col("close") / F.lag("close").over(history)).alias("growth"))
+    weeks = stocks.groupBy("day").agg(
+        F.count_if("held").alias("holdings"), F.count_if(F.expr("held AND NOT held_before")).alias("bought"),
+        F.count_if(F.expr("held_before AND NOT held")).alias("sold"),
+        F.coalesce(F.avg(F.when(F.col("held_before"), F.col("growth"))), F.lit(1.0)).alias("growth"),
+        F.max("benchmark_close").alias("benchmark_close"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a week
+    started = weeks.withColumn("started", F.max(F.col("holdings") > 0).over(so_far)).filter("started")
+    worth = started.withColumn("value", F.product("growth").over(so_far)).withColumn(
+        "benchmark_value", F.col("benchmark_close") / F.first("benchmark_close").over(so_far))
+    return worth.select("day", "holdings", "bought", "sold", "value", "benchmark_value",
+                        (F.col("value") / F.max("value").over(so_far) - 1).alias("drawdown"))
+
+
+def leading_portfolio(spark: SparkSession, root: str, as_of: str = "2026-11-14 00:00:00",
+                      days: int = HISTORY_DAYS) -> DataFrame:
+    """What holding the leading stocks would have earned and lost, beside the benchmark."""
+    return weekly_portfolio(rotation_daily(spark, root, as_of=as_of, days=days))
+
+
+LEADING_PORTFOLIO_SQL = "WITH r AS (" + daily_rotation_sql(days=HISTORY_DAYS) + """),
+d AS (SELECT max(day) AS day FROM r GROUP BY date_trunc('week', day)),
+s AS (SELECT r.day, coalesce(quadrant = 'leading', false) AS held, benchmark_close,
+        lag(coalesce(quadrant = 'leading', false), 1, false) OVER w AS before, close / lag(close) OVER w AS growth
+      FROM r JOIN d USING (day) WINDOW w AS (PARTITION BY security_code ORDER BY r.day)),
+k AS (SELECT day, count(*) FILTER (held) AS holdings, count(*) FILTER (held AND NOT before) AS bought,
+        count(*) FILTER (before AND NOT held) AS sold, coalesce(avg(growth) FILTER (before), 1) AS growth,
+        max(benchmark_close) AS b FROM s GROUP BY day),
+v AS (SELECT *, exp(sum(ln(growth)) OVER (ORDER BY day)) AS value, b / first(b) OVER (ORDER BY day) AS benchmark_value
+      FROM k WHERE day >= (SELECT min(day) FROM k WHERE holdings > 0))
+SELECT day, holdings, bought, sold, value, benchmark_value, value / max(value) OVER (ORDER BY day) - 1 AS drawdown FROM v
+"""
