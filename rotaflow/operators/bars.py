@@ -100,7 +100,8 @@ def surrounding_values(df: DataFrame, keys: list[str], segment: str, order: str,
     taken = F.least(missing_before, F.size("_before"))
     before = F.slice("_before", F.size("_before") - taken + 1, taken)
     around = F.concat(before, "_inner", F.slice("_after", F.lit(1), missing_after))
-    return rows.join(carried, part).select(*df.columns, around.alias("around"))
+    # Dealt by segment like the rows, so that the join doesn't bring a key's whole history together.
+    return rows.join(carried.repartition(*part), part).select(*df.columns, around.alias("around"))
 
 
 def period_first_seen(df: DataFrame, period_cols: list[str], time_col: str,

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from rotaflow.operators.grid import forward_fill, grid_by_key, time_axis
 
 MIN_DEVIATION = 1e-9
+SEGMENT_ROWS = 1500  # about a month of 5-minute samples
 
 
 def _lags(x: str, w, n: int, out: str) -> list:
@@ -100,6 +101,54 @@ def rotation_on_grid(closes: DataFrame, bench: DataFrame, key: str, time_col: st
         key, time_col, "close", "benchmark_close", "ratio", "momentum", "quadrant")
 
 
+def rotation_in_segments(closes: DataFrame, bench: DataFrame, key: str, time_col: str, n: int = 10,
+                         segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """The rows of ``rotation_on_grid``, with each security's history spread over many tasks.
+
+    The time grid is cut into segments of ``segment_rows`` times. A momentum depends on the 2n - 1
+    rows before it, so each segment starts that many rows early, and with the last close known by
+    then; these extra rows are dropped in the end.
+    """
+    early = 2 * n - 1
+    if segment_rows <= early:
+        raise ValueError(f"segment_rows must be above {early}")
+    axis = time_axis(closes.select(time_col).unionByName(bench.select(time_col)), time_col)
+    bench_values = bench.select(F.lit(1).alias("_bk"), time_col, F.col("close").alias("_bclose"))
+    bench_grid = forward_fill(grid_by_key(bench_values, "_bk", time_col, axis, "_bclose"),
+                              "_bk", time_col, "_bclose", out="benchmark_close")
+    times = bench_grid.select(time_col, "benchmark_close", (F.row_number().over(
+        Window.partitionBy("_bk").orderBy(time_col)) - 1).alias("_at"))  # one row per grid time
+
+    def segment(at: Column) -> Column:
+        return F.floor(at / segment_rows).cast("int")
+
+    last = segment(F.size(axis) - 1)
+    placed = closes.select(key, time_col, "close").join(F.broadcast(times.select(time_col, "_at")), time_col)
+    reaches = segment(F.col("_at") + early)  # the last segment that has this time among its rows
+    known = placed.groupBy(key, (reaches + 1).alias("_from")).agg(F.max_by("close", "_at").alias("close"))
+    keys = known.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_from", "close"))).alias("_known"))
+    before = F.filter("_known", lambda k: k["_from"] <= F.col("_segment"))
+    starts = keys.withColumn("_last", last).select(
+        key, "_known", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("_segment")).select(
+        key, "_segment", F.try_element_at(before, F.lit(-1))["close"].alias("_start"))
+    first_row = F.greatest(F.col("_segment") * segment_rows - early, F.lit(0))
+    rows = F.slice("_axis", first_row + 1, (F.col("_segment") + 1) * segment_rows - first_row)
+    part = [key, "_segment"]
+    none = F.lit(None).cast("double")
+    grid = starts.repartition(*part).withColumn("_axis", axis).select(
+        *part, F.explode(rows).alias(time_col), none.alias("close"), "_start")
+    values = placed.select(key, F.explode(F.array_distinct(F.array(segment(F.col("_at")), reaches)))
+                           .alias("_segment"), time_col, "close", none.alias("_start"))
+    # The last times reach into a segment beyond the grid, which doesn't exist.
+    values = values.withColumn("_last", last).filter("_segment <= _last").drop("_last").repartition(*part)
+    stacked = grid.unionByName(values).groupBy(*part, time_col).agg(
+        F.max("close").alias("close"), F.max("_start").alias("_start"))
+    filled = forward_fill(stacked, part, time_col, "close").withColumn("close", F.coalesce("close", "_start"))
+    points = rotation_metrics(filled.join(F.broadcast(times), time_col), part, time_col, n=n)
+    return points.filter(segment(F.col("_at")) == F.col("_segment")).select(
+        key, time_col, "close", "benchmark_close", "ratio", "momentum", "quadrant")
+
+
 def rotation_by_group(closes: DataFrame, bench: DataFrame, group: list[str], key: str,
                       time_col: str, n: int = 10) -> DataFrame:
     """Rotation computed separately inside each ``group`` (for example one request set-up).

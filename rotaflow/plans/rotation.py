@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from rotaflow.functions.times import (days_before, on_five_minute_mark, raw_window_superset,
                                       ts_lit, usable_close)
 from rotaflow.operators.bars import daily_closes, latest_row
-from rotaflow.operators.rotation import rotation_by_group, rotation_on_grid
+from rotaflow.operators.rotation import rotation_by_group, rotation_in_segments, rotation_on_grid
 from rotaflow.plans.daily import PERIODS, _period_cols
 from rotaflow.sources.tables import Tables
 
@@ -48,9 +48,9 @@ def rotation_daily(spark: SparkSession, root: str, benchmark: str = DEFAULT_BENC
     return rotation_on_grid(stocks, bench, "security_code", "day", n=n)
 
 
-def rotation_intraday(spark: SparkSession, root: str, benchmark: int = DEFAULT_BENCHMARK_TOKEN,
-                      as_of: str = INTRADAY_AS_OF, days: int = 5, n: int = 10) -> DataFrame:
-    """Rotation of every stock token against the benchmark index on 5-minute samples."""
+def windowed_samples(spark: SparkSession, root: str, benchmark: int, as_of: str,
+                     days: int) -> tuple[DataFrame, DataFrame]:
+    """Stock and benchmark 5-minute samples inside the window."""
     t = Tables(spark, root)
     cols = ["security_token", "date_time", "close", "ingested_at"]
 
@@ -64,8 +64,21 @@ def rotation_intraday(spark: SparkSession, root: str, benchmark: int = DEFAULT_B
 
     stocks = samples(t("equity_bars_1min", *cols))
     bench = samples(t("index_bars_1min", *cols).filter(F.col("security_token") == benchmark))
-    return rotation_on_grid(stocks, bench.select("sample_time", "close"), "security_token",
-                            "sample_time", n=n)
+    return stocks, bench.select("sample_time", "close")
+
+
+def rotation_intraday(spark: SparkSession, root: str, benchmark: int = DEFAULT_BENCHMARK_TOKEN,
+                      as_of: str = INTRADAY_AS_OF, days: int = 5, n: int = 10) -> DataFrame:
+    """Rotation of every stock token against the benchmark index on 5-minute samples."""
+    stocks, bench = windowed_samples(spark, root, benchmark, as_of, days)
+    return rotation_on_grid(stocks, bench, "security_token", "sample_time", n=n)
+
+
+def intraday_rotation_history(spark: SparkSession, root: str, benchmark: int = DEFAULT_BENCHMARK_TOKEN,
+                              as_of: str = INTRADAY_AS_OF, days: int = 140, n: int = 10) -> DataFrame:
+    """Intraday rotation over all days that the intraday store keeps, for tests of intraday signals."""
+    stocks, bench = windowed_samples(spark, root, benchmark, as_of, days)
+    return rotation_in_segments(stocks, bench, "security_token", "sample_time", n=n)
 
 
 def _rotation_resampled(spark: SparkSession, root: str, period: str, start_col: str,

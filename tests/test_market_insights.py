@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rotaflow.operators.bars import surrounding_values
+from rotaflow.operators.rotation import rotation_in_segments, rotation_on_grid
 from rotaflow.plans import cache, forecast, peers, quarantine, repairs, signals, suggestions
 from rotaflow.plans.rotation import rotation_daily
 from rotaflow.session import scratch_path
@@ -30,6 +31,20 @@ def test_surrounding_values_cross_any_number_of_segments(spark):
     assert len(found) == len(rows)
 
 
+def test_rotation_in_segments_equals_one_window_per_security(spark):
+    random.seed(7)
+    start = dt.datetime(2026, 6, 15)
+    rows = [(k, start + dt.timedelta(minutes=5 * i), 100 + random.gauss(0, 1)) for k in range(4) for i in range(200)
+            if random.random() < (0.9 if k else 0.03)]  # the first one has gaps longer than a segment
+    closes = spark.createDataFrame(rows, "token int, at timestamp_ntz, close double")
+    bench = closes.filter("token = 3").select("at", "close").filter(F.minute("at") != 10)
+    expected = sorted(rotation_on_grid(closes, bench, "token", "at").collect(), key=lambda r: r[:2])
+    for size in (20, 37, 5000):
+        found = rotation_in_segments(closes, bench, "token", "at", segment_rows=size)
+        assert sorted(found.collect(), key=lambda r: r[:2]) == expected
+    assert rotation_in_segments(closes.limit(0), bench, "token", "at").count() == 0
+
+
 def _bars(spark, closes):
     start = dt.datetime(2026, 6, 15, 15, 28)  # runs into the next day after two minutes
     times = [start + dt.timedelta(minutes=i if i < 2 else i + 1080) for i in range(len(closes))]
