@@ -31,9 +31,9 @@ def prices_of(bars: DataFrame, table: str) -> DataFrame:
     arrival = F.col("ingested_at") if minutes else F.lit(None).cast("timestamp_ntz")
     segment = F.date_trunc("day" if minutes else "year", "date_time").cast("timestamp_ntz")
     keyed = bars.filter(usable_close("close")).select(
-        F.lit(table).alias("source"), F.col(_security(table)).cast("string").alias("security"),
-        segment.alias("segment"), "date_time", F.struct(arrival.alias("at"), "close").alias("bar"))
-    keys = ["source", "security", "segment"]
+        F.col(_security(table)).cast("string").alias("security"), segment.alias("segment"), "date_time",
+        F.struct(arrival.alias("at"), "close").alias("bar"))
+    keys = ["security", "segment"]
     return keyed.repartition(*keys).groupBy(*keys, "date_time").agg(F.max("bar")["close"].alias("close"))
 
 
@@ -42,11 +42,11 @@ def wrong_prices(prices: DataFrame) -> DataFrame:
 
     The first and last two prices of a security have too few neighbours to be judged.
     """
-    around = surrounding_values(prices, ["source", "security"], "segment", "date_time", "close", REACH)
+    around = surrounding_values(prices, ["security"], "segment", "date_time", "close", REACH)
     typical = F.when(F.size("around") == 2 * REACH + 1, F.sort_array("around")[REACH])
     return around.withColumn("typical", typical).filter(
         F.abs(F.col("close") - F.col("typical")) > TOLERANCE * F.col("typical")).select(
-        "source", "security", "date_time", "close", "typical")
+        "security", "date_time", "close", "typical")
 
 
 def split_bars(bars: DataFrame, table: str, wrong: DataFrame, path: str) -> None:
@@ -54,7 +54,7 @@ def split_bars(bars: DataFrame, table: str, wrong: DataFrame, path: str) -> None
 
     Each folder can be read as a table of its own, with the columns of ``bars``.
     """
-    marks = wrong.filter(F.col("source") == table).select(
+    marks = wrong.select(
         F.col("security").alias("_security"), F.col("date_time").alias("_time"),
         F.col("close").alias("_close"), F.lit(True).alias("_wrong"))
     found = ((F.col(_security(table)).cast("string") == F.col("_security"))
@@ -68,10 +68,11 @@ def price_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Wrong prices of all price tables; their bars go to a quarantine, the others to clean tables."""
     t, path = Tables(spark, root), scratch_path(spark, "quarantine")
     for table in PRICE_TABLES:
-        wrong_prices(prices_of(t(table), table)).write.mode("append").parquet(f"{path}/found")
+        found = wrong_prices(prices_of(t(table), table)).select(F.lit(table).alias("source"), "*")
+        found.write.mode("append").parquet(f"{path}/found")
     wrong = spark.read.parquet(f"{path}/found")
     for table in PRICE_TABLES:
-        split_bars(t(table), table, wrong, f"{path}/{table}")
+        split_bars(t(table), table, wrong.filter(F.col("source") == table), f"{path}/{table}")
     return wrong
 
 
