@@ -18,7 +18,7 @@ from rotaflow.session import checkpoint_root
 
 ANCHORS_AT_ONCE = 256
 BLOCK_ROWS = 4096  # anchors, and candidates, that one task compares
-LARGEST = 1 << 22  # of a scaled component; keeps every score within 64 bits
+BEYOND = (1 << 63) - 1  # stands for every score that is this high or higher
 
 
 def subset_sums(anchors: np.ndarray) -> np.ndarray:
@@ -33,9 +33,9 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 
 def bit_planes(candidates: np.ndarray) -> list[np.ndarray]:
     """Bits of equal weight packed into one byte for eight dimensions, the sign bits first."""
-    largest = int(np.abs(candidates).max(initial=0))
+    largest = max(int(candidates.max(initial=0)), -int(candidates.min(initial=0)))
     return [np.packbits(candidates >> bit & 1 == 1, axis=1).astype(np.intp)
-            for bit in range(largest.bit_length(), -1, -1)]
+            for bit in range(min(63, largest.bit_length()), -1, -1)]
 
 
 def inner_products(sums: np.ndarray, planes: list[np.ndarray]) -> np.ndarray:
@@ -53,15 +53,34 @@ def inner_products(sums: np.ndarray, planes: list[np.ndarray]) -> np.ndarray:
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     vectors = rows.column("vector").combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(rows), -1 if len(vectors.flatten()) else 0)
+    return np.floor(vectors.flatten().to_numpy()).reshape(
+        len(rows), -1 if len(vectors.flatten()) else 0)
+
+
+def wrapped(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers of any size as 64-bit integers, less a multiple of 2**64."""
+    rest = np.fmod(numbers, 2.0 ** 64)
+    rest = np.where(rest >= 2.0 ** 63, rest - 2.0 ** 64, rest)
+    return np.where(rest < -2.0 ** 63, rest + 2.0 ** 64, rest).astype(np.int64)
+
+
+def all_scores(anchors: np.ndarray, candidates: np.ndarray, planes: list[np.ndarray]) -> np.ndarray:
+    """Inner products of whole numbers; ones beyond 64 bits become ``BEYOND`` or ``-BEYOND``."""
+    scores = inner_products(subset_sums(wrapped(anchors)), planes)
+    highest = np.abs(anchors).sum(1).max(initial=0) * np.abs(candidates).max(initial=0)
+    if highest >= 2.0 ** 62:  # sums may have left the range: a rounded product tells how far
+        turns = np.rint((candidates @ anchors.T - scores) / 2.0 ** 64)
+        scores = np.where(turns > 0, BEYOND, np.where(turns < 0, -BEYOND, scores))
+    return scores
 
 
 def _scored(anchors: pa.Table, candidates: pa.Table):
     """Each anchor's row number with the scores of all candidates."""
-    planes = bit_planes(_matrix(candidates))
+    others = _matrix(candidates)
+    planes = bit_planes(wrapped(others))
     for first in range(0, len(anchors), ANCHORS_AT_ONCE):
-        some = anchors.slice(first, ANCHORS_AT_ONCE)
-        yield from enumerate(inner_products(subset_sums(_matrix(some)), planes).T, first)
+        some = _matrix(anchors.slice(first, ANCHORS_AT_ONCE))
+        yield from enumerate(all_scores(some, others, planes).T, first)
 
 
 def _values(rows: pa.Table, name: str) -> np.ndarray:
@@ -90,9 +109,9 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, key: str = "vec_id",
     anchor without positives or negatives has no rows, and an empty table gives an empty result.
 
     Components are scaled and rounded down to integers. Rows with a null key, label, vector or
-    component take no part, nor do those with a component that isn't finite or exceeds ``LARGEST``
-    once scaled. Vectors of different lengths are not compared. A key given to several rows counts
-    once, with the smallest label and vector.
+    component take no part, nor do those with a component that isn't finite. Vectors of different
+    lengths are not compared. A key given to several rows counts once, with the smallest label and
+    vector. A positive whose score exceeds 64 bits keeps its place, but gets no negatives.
 
     Rows are dealt into blocks by a hash of their key, so that no label makes a task larger, and
     each block of anchors meets each block of rows in a task of its own.
@@ -101,9 +120,9 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, key: str = "vec_id",
     scaled = vectors.select(
         vectors[f"`{key}`"].alias("id"), vectors[f"`{label}`"].alias("label"),
         vectors[f"`{vector}`"].cast("array<double>").alias("x"), is_anchor.alias("is_anchor"))
-    fits = F.forall("x", lambda x: F.coalesce(F.abs(x * scale) <= LARGEST, F.lit(False)))
+    fits = F.forall("x", lambda x: F.coalesce(F.abs(x * scale) < float("inf"), F.lit(False)))
     usable = scaled.where(F.col("id").isNotNull() & F.col("label").isNotNull() & fits).select(
-        "id", "label", "is_anchor", F.transform("x", lambda x: F.floor(x * scale)).alias("vector"))
+        "id", "label", "is_anchor", F.transform("x", lambda x: x * scale).alias("vector"))
     rows = usable.groupBy("id").agg(
         F.min(F.struct("label", "vector", "is_anchor")).alias("row")).select(
             "id", "row.*", F.size("row.vector").alias("length")).checkpoint()
@@ -145,10 +164,13 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, key: str = "vec_id",
         wanted = asking.column("positives").to_pylist()
         for at, scores in _scored(asking, others) if len(others) and len(asking) else ():
             unlike = np.flatnonzero(labels != anchor_labels[at])
-            percents = 100 * scores[unlike]
+            others_scores = scores[unlike]
             for positive in wanted[at]:
                 score = positive["positive_score"]
-                fit = unlike[(percents >= least * score) & (percents <= most * score)]
+                if abs(score) == BEYOND:
+                    continue
+                lowest, highest = -(-least * score // 100), most * score // 100
+                fit = unlike[(others_scores >= lowest) & (others_scores <= highest)]
                 for place in fit[_best(scores[fit], negatives)]:
                     found.append((anchor_ids[at], positive["positive_id"], ids[place], score,
                                   scores[place]))

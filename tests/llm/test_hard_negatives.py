@@ -68,3 +68,20 @@ def test_registered_parameters(spark, tmp_path):
     found = {tuple(r) for r in mining.embedding_hard_negatives(spark, str(tmp_path)).collect()}
     moved = [(i, v, (label + 1) % 10 if i % 7 == 0 else label, r) for i, v, label, r in rows]
     assert found == {r for r in _expected(moved) if r[0] % 50 == 0} and found
+
+
+def test_large_components_take_part(spark):
+    rng = random.Random(8)
+    sizes = [1, 1, 1, 300, 70_000, 2e6]
+    rows = [(i, [float(np.float32(rng.gauss(0.3, 1) * sizes[i % 6])) for _ in range(12)],
+             rng.randrange(3), "x") for i in range(120)]
+    found = mining.hard_negatives(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 5 == 0)
+    assert {tuple(r) for r in found.collect()} == _expected(rows)
+
+
+def test_scores_beyond_64_bits_stay_in_order():
+    anchors = np.array([[2.0 ** 70, 3.0], [1.0, -5.0]])
+    rows = np.array([[2.0 ** 70, 1.0], [-2.0 ** 40, 0.0], [0.0, 7.0], [2.0 ** 62, 2.0 ** 60]])
+    found = mining.all_scores(anchors, rows, mining.bit_planes(mining.wrapped(rows)))
+    exact = [[sum(int(x) * int(y) for x, y in zip(a, b)) for a in anchors] for b in rows]
+    assert found.tolist() == [[max(-mining.BEYOND, min(mining.BEYOND, x)) for x in r] for r in exact]
