@@ -22,3 +22,24 @@ def consecutive_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[
                 held.append(part)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of about one batch each that never part rows with equal keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(key)
+        if held and held[-1].column(key)[0] != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        last = len(batch) - 1
+        while last and keys[last - 1] == keys[-1]:
+            last -= 1
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)

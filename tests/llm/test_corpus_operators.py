@@ -7,10 +7,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rotaflow.llm import (importance_resampling, mixing, near_duplicates, repeated_passages,
                           sharding, similar_vectors)
+from rotaflow.llm.grouped import whole_groups
 from rotaflow.session import scratch_path
 from tests.llm.samples import documents, words
 
@@ -108,6 +110,27 @@ def test_similar_vectors(spark):
     assert similar_vectors.similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_many_groups_of_vectors_are_compared_at_once(monkeypatch):
+    monkeypatch.setattr(similar_vectors, "PAIRS_AT_ONCE", 50)
+    rng = np.random.default_rng(5)
+    group = np.sort(rng.integers(0, 12, 90))
+    units = rng.standard_normal((3, 8))[rng.integers(0, 3, 90)] + 0.15 * rng.standard_normal((90, 8))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    side = np.where(group % 2, -1, rng.integers(0, 2, 90))
+    close = (units @ units.T >= 0.95) & (group[:, None] == group) & (
+        (side[:, None] < 0) | (side[:, None] != side))
+    np.fill_diagonal(close, False)
+    links, root = similar_vectors.linked_vectors(
+        units, np.searchsorted(group, group, "right"), side, 0.95, 2.0, 0)
+    assert links.tolist() == close.sum(1).tolist() and links.any()
+    expected = _components([tuple(pair) for pair in np.argwhere(close)], range(90))
+    assert root.tolist() == [expected[i] for i in range(90)]
+    batches = pa.table({"group": group}).to_batches(max_chunksize=7)
+    tables = [t.column("group").to_pylist() for t in whole_groups(batches, "group")]
+    assert sum(tables, []) == group.tolist()
+    assert all(one[-1] != other[0] for one, other in itertools.pairwise(tables))
+
+
 def test_links_of_repeated_vectors_count_once_in_parts(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "GROUP_VECTORS", 4)
     rows = [(1, [1.0, 2.0, 3.0])] * 6 + [(i, [1.0, 2.0, 3.0 + i / 1000]) for i in range(2, 12)]
