@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rotaflow.session import checkpoint_root
 
 ANCHORS_AT_ONCE = 256
+ROWS_AT_ONCE = 256  # their sums stay in the processor's cache
 BLOCK_ROWS = 4096  # anchors, and candidates, that one task compares
 BEYOND = (1 << 63) - 1  # stands for every score that is this high or higher
 
@@ -24,7 +25,7 @@ BEYOND = (1 << 63) - 1  # stands for every score that is this high or higher
 def subset_sums(anchors: np.ndarray) -> np.ndarray:
     """Sums of all subsets of each eight dimensions, as (group, subset, anchor)."""
     groups = np.pad(anchors, ((0, 0), (0, -anchors.shape[1] % 8))).reshape(len(anchors), -1, 8)
-    sums = np.zeros((groups.shape[1], 256, len(anchors)), np.int64)
+    sums = np.zeros((groups.shape[1], 256, len(anchors)), anchors.dtype)
     for bit in range(8):  # packed bytes hold the first dimension in their highest bit
         half = 1 << bit
         sums[:, half:2 * half] = sums[:, :half] + groups[:, :, 7 - bit].T[:, None]
@@ -39,15 +40,20 @@ def bit_planes(candidates: np.ndarray) -> list[np.ndarray]:
 
 
 def inner_products(sums: np.ndarray, planes: list[np.ndarray]) -> np.ndarray:
-    """Exact inner products as (candidate, anchor)."""
-    total = np.zeros((len(planes[0]), sums.shape[2]), np.int64)
-    for number, plane in enumerate(planes):
-        total += total
-        for group, picked in enumerate(plane.T):
-            if number:
-                total += sums[group].take(picked, axis=0)
-            else:  # the sign bit counts negative
-                total -= sums[group].take(picked, axis=0)
+    """Exact inner products as (candidate, anchor), in the integer type of the sums."""
+    total = np.zeros((len(planes[0]), sums.shape[2]), sums.dtype)
+    picked = np.empty((ROWS_AT_ONCE, sums.shape[2]), sums.dtype)
+    for first in range(0, len(total), ROWS_AT_ONCE):
+        some = total[first:first + ROWS_AT_ONCE]
+        for number, plane in enumerate(planes):
+            some += some
+            for group, places in enumerate(plane[first:first + ROWS_AT_ONCE].T):
+                # A mode other than "raise" lets numpy write to ``out`` without a copy.
+                found = np.take(sums[group], places, axis=0, out=picked[:len(some)], mode="clip")
+                if number:
+                    some += found
+                else:  # the sign bit counts negative
+                    some -= found
     return total
 
 
@@ -66,8 +72,9 @@ def wrapped(numbers: np.ndarray) -> np.ndarray:
 
 def all_scores(anchors: np.ndarray, candidates: np.ndarray, planes: list[np.ndarray]) -> np.ndarray:
     """Inner products of whole numbers; ones beyond 64 bits become ``BEYOND`` or ``-BEYOND``."""
-    scores = inner_products(subset_sums(wrapped(anchors)), planes)
     highest = np.abs(anchors).sum(1).max(initial=0) * np.abs(candidates).max(initial=0)
+    numbers = np.int32 if highest < 2.0 ** 31 else np.int64
+    scores = inner_products(subset_sums(wrapped(anchors).astype(numbers)), planes).astype(np.int64)
     if highest >= 2.0 ** 62:  # sums may have left the range: a rounded product tells how far
         turns = np.rint((candidates @ anchors.T - scores) / 2.0 ** 64)
         scores = np.where(turns > 0, BEYOND, np.where(turns < 0, -BEYOND, scores))
@@ -130,7 +137,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, key: str = "vec_id",
     blocks, anchor_blocks = (max(1, -(-frame.count() // BLOCK_ROWS)) for frame in (rows, anchors))
 
     def block(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count))
+        # An integer as in each(): Spark sends equal numbers of different types to different tasks.
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
     def each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -53,6 +53,18 @@ def test_negatives_equal_those_of_a_double_loop(spark, monkeypatch):
     assert mining.hard_negatives(frame.limit(0), F.col("vec_id") % 5 == 0).count() == 0
 
 
+def test_blocks_meet_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mining, "BLOCK_ROWS", 50)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = mining.hard_negatives(spark.createDataFrame(_rows(), VECTORS), F.col("vec_id") % 5 == 0)
+        assert {tuple(r) for r in found.collect()} == _expected(_rows())
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_looked_up_scores_are_inner_products():
     rng = np.random.default_rng(1)
     for width, top in ((1, 1), (8, 300), (13, 40_000), (64, 1 << 22)):
