@@ -1,10 +1,24 @@
-"""Groups of consecutive rows for functions that read a sorted partition as a stream."""
+"""Groups of consecutive rows for functions that read a partition as a stream."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+TEXT_BYTES = 1 << 19  # texts of about this size in all are taken at a time
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about half a megabyte in all; a longer one is alone."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES)) + 1
+        for first, end in zip([0, *cuts], [*cuts, len(batch)]):
+            if first < end:
+                yield batch.slice(first, end - first)
 
 
 def consecutive_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaflow.llm.components import connected_components
-from rotaflow.llm.grouped import consecutive_groups
-from rotaflow.llm.word_hashes import mixed, sequence_hashes, word_hashes
+from rotaflow.llm.grouped import consecutive_groups, text_slices
+from rotaflow.llm.word_hashes import mixed, sequence_hashes, word_hashes_of_all
 from rotaflow.session import scratch_path
 
 BANDS, ROWS = 32, 6  # a pair with similarity 0.8 shares no band with a probability of 6e-5
@@ -35,15 +35,29 @@ _FACTORS, _OFFSETS = np.random.default_rng(11).integers(0, 1 << 32, (2, BANDS *
 _FACTORS |= np.uint32(1)
 
 
-def shingle_set(text: str | None, length: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``length`` words, A-Z in lower case.
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; several times faster than ``np.unique`` for some hundred hashes."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    return values[first]
+
+
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of all runs of ``length`` words, A-Z in lower case.
 
     A shorter text is one shingle as a whole; a text without words has none.
     """
-    words = word_hashes((text or "").encode().lower())
-    if 0 < len(words) < length:
-        return sequence_hashes(words, len(words)) ^ np.uint64(len(words))
-    return np.unique(sequence_hashes(words, length))
+    words, counts = word_hashes_of_all(
+        [(t or b"").lower() for t in texts.cast(pa.binary()).to_pylist()])
+    shingles = sequence_hashes(words, length)
+    sets = []
+    for first, count in zip((np.cumsum(counts) - counts).tolist(), counts.tolist()):
+        if 0 < count < length:
+            sets.append(sequence_hashes(words[first:first + count], count) ^ np.uint64(count))
+        else:
+            sets.append(_distinct(shingles[first:first + max(0, count - length + 1)]))
+    return sets
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -56,10 +70,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _band_keys(values: np.ndarray) -> np.ndarray:
+def _band_keys(signatures: np.ndarray) -> np.ndarray:
+    """A row of band keys for each signature."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for row in values.reshape(BANDS, ROWS).T:
-        keys = mixed(keys * np.uint64(31) + row)
+    for value in np.moveaxis(signatures.reshape(-1, BANDS, ROWS), 2, 0):
+        keys = mixed(keys * np.uint64(31) + value)
     return keys
 
 
@@ -132,19 +147,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     spark = documents.sparkSession
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: dict[str, list] = {"n_shingles": [], "set_a": [], "set_b": [], "bands": []}
-            for value in batch.column("text"):
-                found = shingle_set(value.as_py(), shingle)
-                rows["n_shingles"].append(len(found))
-                for name, hashes in (("set_a", found), ("set_b", mixed(found))):
-                    rows[name].append(int(hashes.sum(dtype=np.uint64).astype(np.int64)))
-                rows["bands"].append(_band_keys(signature(found)).astype(np.int64)
-                                     if len(found) else None)
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch.column("text"), shingle)
+            bands = _band_keys(np.array([signature(s) for s in sets])).astype(np.int64)
+            sums = [np.array([s.sum(dtype=np.uint64) for s in found]).astype(np.int64)
+                    for found in (sets, map(mixed, sets))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(rows["n_shingles"], pa.int64()),
-                 pa.array(rows["set_a"], pa.int64()), pa.array(rows["set_b"], pa.int64()),
-                 pa.array(rows["bands"], pa.list_(pa.int64()))],
+                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
+                 pa.array([b if len(s) else None for b, s in zip(bands, sets)], pa.list_(pa.int64()))],
                 ["id", "n_shingles", "set_a", "set_b", "bands"])
 
     texts = documents.select(documents[f"`{key}`"].cast("long").alias("id"),
@@ -173,8 +183,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in consecutive_groups(batches, "task"):
             ids = group.column("id").to_numpy()
-            parts = linked_parts([shingle_set(t.as_py(), shingle) for t in group.column("text")],
-                                 percent)
+            parts = linked_parts(shingle_sets(group.column("text"), shingle), percent)
             linked = np.flatnonzero(parts != np.arange(len(parts)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[parts[linked]])],
                                              ["a", "b"])

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotaflow.llm.grouped import text_slices
 from rotaflow.llm.text import whole_text, words
-from rotaflow.llm.word_hashes import sequence_hashes, word_hashes, word_spans
+from rotaflow.llm.word_hashes import sequence_hashes, word_hashes_of_all, word_spans
 from rotaflow.session import scratch_path
 
 ANCHOR_WORDS = 16
@@ -33,27 +34,39 @@ def _sliding_least(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def anchored_runs(text: str | None, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor, content hash, first window and number of windows of each run of windows."""
-    hashes = word_hashes((text or "").encode())
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of so many members: the group of each member, and its place there from 0 on."""
+    group = np.repeat(np.arange(len(counts)), counts)
+    return group, np.arange(len(group)) - (np.cumsum(counts) - counts)[group]
+
+
+def anchored_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Text, anchor, content hash, first window and number of windows of each run of windows."""
+    hashes, words = word_hashes_of_all(texts)
+    text, at = _numbered(np.maximum(words - length + 1, 0))
+    if not len(text):
+        return tuple(np.empty(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
     short = min(ANCHOR_WORDS, length)
-    if len(hashes) < length:
-        return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
-    anchors = _sliding_least(sequence_hashes(hashes, short), length - short + 1)
-    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    counts = np.diff(np.append(starts, len(anchors)))
-    windows = sequence_hashes(hashes, length)
+    place = at + (np.cumsum(words) - words)[text]  # windows that reach into the next text are left out
+    anchors = _sliding_least(sequence_hashes(hashes, short), length - short + 1)[place]
+    new = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+    starts = np.flatnonzero(np.concatenate([[True], new]))
+    counts = np.diff(np.append(starts, len(text)))
+    windows = sequence_hashes(hashes, length)[place]
     content = np.add.reduceat(windows, starts) * np.uint64(31) + counts.astype(np.uint64)
-    return anchors[starts], content, starts, counts
+    return text[starts], anchors[starts], content, at[starts], counts
 
 
-def cut_words(text: str, length: int, starts: np.ndarray) -> tuple[str, int]:
-    """The text without the words of the windows at ``starts``, and how many words that were."""
+def cut_words(text: str, length: int, starts: np.ndarray, windows: np.ndarray) -> tuple[str, int]:
+    """The text without the words of some windows, and how many words that were.
+
+    ``windows`` is how many windows follow each other from each of ``starts`` on.
+    """
     data = text.encode()
     begins, ends = word_spans(data)
     change = np.zeros(len(begins) + 1, np.int64)
     np.add.at(change, starts, 1)
-    np.add.at(change, starts + length, -1)
+    np.add.at(change, starts + windows - 1 + length, -1)
     gone = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
     parts, at = [], 0
@@ -65,18 +78,17 @@ def cut_words(text: str, length: int, starts: np.ndarray) -> tuple[str, int]:
 
 
 def _rows(schema: list[str], make: Callable) -> Callable:
-    """A function over record batches from one that yields the columns of each row's results."""
+    """A function over record batches from one that makes columns from some of their rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [make(**{n: c for n, c in zip(batch.column_names, row)})
-                     for row in zip(*(column.to_pylist() for column in batch.columns))]
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([f[i] for f in found])) for i in range(len(schema))],
-                    schema)
+        for rows in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in make(rows)], schema)
     return run
 
 
+def _texts(rows: pa.RecordBatch) -> list[bytes]:
+    return rows.column("text").cast(pa.binary()).to_pylist()
+
+
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",
                              length: int = 50) -> DataFrame:
     """Take out of every text the words covered by a window that an earlier document has too.
@@ -98,10 +110,10 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
         F.xxhash64(documents[f"`{text}`"]).alias("version"))
     texts = rows.select("id", "version", "text")
 
-    def runs(id: int, version: int, text: str) -> tuple:
-        anchors, content, starts, counts = anchored_runs(text, length)
-        return (anchors.astype(np.int64), content.astype(np.int64), np.full(len(starts), id),
-                np.full(len(starts), version), starts, counts)
+    def runs(rows: pa.RecordBatch) -> tuple:
+        text, anchors, content, starts, counts = anchored_runs(_texts(rows), length)
+        return (anchors.astype(np.int64), content.astype(np.int64), rows.column("id").to_numpy()[text],
+                rows.column("version").to_numpy()[text], starts, counts)
 
     path = scratch_path(spark, "runs")
     texts.where("id is not null and text is not null").mapInArrow(
@@ -116,19 +128,22 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     first = shared.groupBy("anchor", "content").agg(
         F.min(F.struct("id", "version", "start", "windows")).alias("first")).checkpoint()
     whole = shared.join(first, ["anchor", "content"]).where("id > first.id").select(
-        "id", "version", F.explode(F.sequence("start", F.expr("start + windows - 1"))).alias("at"))
+        "id", "version", F.col("start").alias("at"), "windows")
     mixed = first.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     # That document can hold the same run more than once, and a part of each may be repeated.
     holders = first.join(mixed, "anchor").select("anchor", "content", F.col("first.id").alias("id"))
     pieces = shared.join(holders, ["anchor", "content", "id"]).groupBy("id", "version").agg(
         F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
 
-    def windows(id: int, version: int, text: str, runs: list[dict]) -> tuple:
-        hashes = sequence_hashes(word_hashes(text.encode()), length).astype(np.int64)
-        counts = [r["windows"] for r in runs]
-        at = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs])
-        return (np.repeat([r["anchor"] for r in runs], counts), hashes[at],
-                np.full(len(at), id), np.full(len(at), version), at)
+    def windows(rows: pa.RecordBatch) -> tuple:
+        hashes, words = word_hashes_of_all(_texts(rows))
+        hashes = sequence_hashes(hashes, length).astype(np.int64)
+        text, _ = _numbered(rows.column("runs").value_lengths().to_numpy())
+        anchor, start, counts = (c.to_numpy() for c in rows.column("runs").flatten().flatten())
+        run, at = _numbered(counts)
+        text, at = text[run], at + start[run]
+        return (anchor[run], hashes[at + (np.cumsum(words) - words)[text]],
+                rows.column("id").to_numpy()[text], rows.column("version").to_numpy()[text], at)
 
     path = scratch_path(spark, "windows")
     texts.join(pieces, ["id", "version"]).mapInArrow(
@@ -138,8 +153,9 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     earliest = single.groupBy("anchor", "window").agg(
         F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     again = single.join(earliest.checkpoint(), ["anchor", "window"]).where("id > least").select(
-        "id", "version", "at")
-    cuts = whole.union(again).groupBy("id", "version").agg(F.collect_list("at").alias("cuts"))
+        "id", "version", "at", F.lit(1).cast("long").alias("windows"))
+    cuts = whole.union(again).groupBy("id", "version").agg(
+        F.collect_list(F.struct("at", "windows")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +163,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
             for value, starts in zip(batch.column("text"), batch.column("cuts")):
                 value, count = value.as_py(), 0
                 if starts.is_valid:
-                    value, count = cut_words(value, length, starts.values.to_numpy())
+                    value, count = cut_words(value, length, *(c.to_numpy() for c in starts.values.flatten()))
                 kept.append(value)
                 removed.append(count)
             yield pa.RecordBatch.from_arrays(

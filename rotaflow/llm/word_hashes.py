@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_BLOCK = 1 << 20  # bytes hashed at a time
+_BLOCK = 1 << 16  # bytes hashed at a time, few enough for the cache of a core
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -37,7 +37,7 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _block_hashes(block: bytes) -> np.ndarray:
+def _block_hashes(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     letters = np.frombuffer(block, np.uint8)
     up, down = _UP, _DOWN
     if len(letters) > _BLOCK:  # a single word longer than a block
@@ -46,21 +46,38 @@ def _block_hashes(block: bytes) -> np.ndarray:
     starts, ends = word_spans(block)
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum(_LETTERS[letters] * up[:len(letters)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash for each run of bytes other than ASCII white space, in order."""
+def _placed_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and where the word begins."""
     if len(text) <= _BLOCK:
         return _block_hashes(text)
-    parts, at = [], 0
+    hashes, starts, at = [], [], 0
     while at < len(text):
         end = min(at + _BLOCK, len(text))
         while end < len(text) and not _SPACE[text[end]]:
             end += 1
-        parts.append(_block_hashes(text[at:end]))
+        found, begins = _block_hashes(text[at:end])
+        hashes.append(found)
+        starts.append(begins + at)
         at = end
-    return np.concatenate(parts)
+    return np.concatenate(hashes), np.concatenate(starts)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """One hash for each run of bytes other than ASCII white space, in order."""
+    return _placed_hashes(text)[0]
+
+
+def word_hashes_of_all(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of one text after the other, and how many each text has.
+
+    Many short texts take much less time together than one by one.
+    """
+    hashes, starts = _placed_hashes(b" ".join(texts))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rotaflow.llm import (importance_resampling, mixing, near_duplicates, repeated_passages,
                           sharding, similar_vectors)
 from rotaflow.llm.grouped import whole_groups
+from rotaflow.llm.word_hashes import word_hashes, word_hashes_of_all
 from rotaflow.session import scratch_path
 from tests.llm.samples import documents, words
 
@@ -88,6 +89,20 @@ def test_repeated_passages(spark):
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_texts_hashed_together_keep_their_own_windows():
+    base = words(4, 400)
+    texts = [b"", b"one", " ".join(base[:49]).encode(), " ".join(base).encode() * 40, b" \n ",
+             b"x" * 70_000 + b" y", " ".join(base[100:]).encode(), b" "]
+    hashes, counts = word_hashes_of_all(texts)
+    assert hashes.tolist() == [h for t in texts for h in word_hashes(t).tolist()]
+    assert counts.tolist() == [len(t.split()) for t in texts]
+    together = repeated_passages.anchored_runs(texts, 50)
+    single = [(i, *run) for i, t in enumerate(texts)
+              for run in zip(*(c.tolist() for c in repeated_passages.anchored_runs([t], 50)[1:]))]
+    assert list(zip(*(c.tolist() for c in together))) == single
+    assert sum(together[4]) == sum(max(0, len(t.split()) - 49) for t in texts)
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(3)
     centre = rng.standard_normal((4, 16))
